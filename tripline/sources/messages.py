@@ -45,21 +45,28 @@ def parse_messages(topic: DataFrame, payload: str = "payload") -> DataFrame:
     present and not null converts; unknown fields are ignored.
     """
     text = F.col(payload)
-    parsed = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
-    df = topic.withColumn("_msg", parsed)
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    msg = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
+    parsed = topic.select(*topic.columns, msg.alias("_msg"))
+    trimmed = F.btrim(text, F.lit(" \t\n\r"))
     is_object = (trimmed.startswith("{") & trimmed.endswith("}")
                  & F.col("_msg").isNotNull() & F.col(f"_msg.{_CORRUPT}").isNull())
-    typed = {f: _convert(f, F.col(f"_msg.{f}")) for f in schemas.MESSAGE_FIELDS}
-    reason = F.when(text.isNull(), F.lit("null payload")).when(~is_object, F.lit("not a JSON object"))
+    checked = [F.coalesce(is_object, F.lit(False)).alias("_object")]
     for f in schemas.MESSAGE_FIELDS:
-        if f in schemas.TEXT_FIELDS:
-            continue
         raw = F.col(f"_msg.{f}")
-        reason = reason.when(raw.isNotNull() & typed[f].isNull(), F.lit(f"bad {f}"))
-    front = [F.col(c) for c in topic.columns]
-    return df.select(*front, *[typed[f].alias(f) for f in schemas.MESSAGE_FIELDS],
-                     reason.alias("reject_reason"))
+        checked.append(_convert(f, raw).alias(f))
+        checked.append(raw.isNotNull().alias(f"_has_{f}"))
+    # Each field is converted exactly once per row: the conversions sit in one
+    # struct under a one-element explode.  A filter is never pushed through a
+    # generator, so filtering on reject_reason later cannot make Catalyst
+    # inline (and repeat) the JSON parse or the conversions in the condition.
+    conv = parsed.select(*topic.columns, F.explode(F.array(F.struct(*checked))).alias("_t"))
+    reason = (F.when(text.isNull(), F.lit("null payload"))
+              .when(~F.col("_t._object"), F.lit("not a JSON object")))
+    for f in schemas.MESSAGE_FIELDS:
+        if f not in schemas.TEXT_FIELDS:
+            reason = reason.when(F.col(f"_t._has_{f}") & F.col(f"_t.{f}").isNull(), F.lit(f"bad {f}"))
+    return conv.select(*topic.columns, *[F.col(f"_t.{f}").alias(f) for f in schemas.MESSAGE_FIELDS],
+                       reason.alias("reject_reason"))
 
 
 def decode_messages(topic: DataFrame, keep=("feed_partition", "feed_offset")) -> DataFrame:
