@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripline.functions.times import DATETIME_FORMAT
 
+# On read, the CSV parser substitutes `nullValue` for an unquoted empty field
+# and `emptyValue` for a quoted one, and then turns any value equal to
+# `nullValue` into NULL.  Reading with this marker as `nullValue` therefore
+# gives NULL for `,,` and empty text for `,"",`.  It is one NUL character,
+# which trip text does not contain.
+_UNQUOTED_EMPTY = "\u0000"
+
 _COMMON = {
     "header": "true",
     "encoding": "UTF-8",
@@ -38,5 +45,5 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     instead of shifting values into the wrong column.  Malformed rows fail too.
     """
     return (spark.read.schema(schema).options(**_COMMON)
-            .option("emptyValue", "").option("enforceSchema", "false")
+            .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "").option("enforceSchema", "false")
             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
