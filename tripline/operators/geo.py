@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.tiles import precision_for_zoom, tile_x, tile_y
-from tripline.functions.wkt import point_lon_lat
+from tripline.functions.wkt import POINT_PATTERN
 from tripline.operators.filters import SAVED_VIEW_BOX, in_box
 
 # Rows above which a join side is not broadcast.
@@ -22,10 +22,22 @@ VIEW_GRID_DEGREES = 1.0
 CLUSTER_COLUMNS = ["kind", "id", "tile_x", "tile_y", "lon", "lat", "trip_count"]
 
 
-def with_point(trips: DataFrame, which: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Add the coordinates of the pickup or dropoff point; NULL when not valid."""
-    x, y = point_lon_lat(F.col(f"{which}_location"))
-    return trips.withColumn(lon, x).withColumn(lat, y)
+def with_point(trips: DataFrame, which: str, lon: str = "lon", lat: str = "lat",
+               column: str = None) -> DataFrame:
+    """Add the coordinates of the pickup or dropoff point; NULL when not valid.
+
+    The point text is matched once per row: the two extracted numbers come
+    out of a one-element generator, so a later filter on them is evaluated on
+    plain columns instead of being pushed into the scan as a second copy of
+    the regular expressions.
+    """
+    text = F.col(column or f"{which}_location")
+    raw = trips.select("*", F.inline(F.array(F.struct(
+        F.regexp_extract(text, POINT_PATTERN, 1).try_cast("double").alias("_raw_lon"),
+        F.regexp_extract(text, POINT_PATTERN, 2).try_cast("double").alias("_raw_lat")))))
+    ok = F.col("_raw_lon").between(-180.0, 180.0) & F.col("_raw_lat").between(-90.0, 90.0)
+    return (raw.withColumn(lon, F.when(ok, F.col("_raw_lon"))).withColumn(lat, F.when(ok, F.col("_raw_lat")))
+            .drop("_raw_lon", "_raw_lat"))
 
 
 def heatmap(trips: DataFrame, which: str = "pickup", precision: int = 13) -> DataFrame:
@@ -135,11 +147,11 @@ def points_in_views(points: DataFrame, views: DataFrame, grid: float = VIEW_GRID
 
 def view_heatmaps(trips: DataFrame, views: DataFrame) -> DataFrame:
     """Pickup and dropoff counts per tile inside each view, at precision ceil(zoom) + 2."""
-    layers = []
-    for which in ("pickup", "dropoff"):
-        pts = with_point(trips.select(f"{which}_location"), which).where(F.col("lon").isNotNull())
-        layers.append(pts.select(F.lit(which).alias("layer"), "lon", "lat"))
-    pts = layers[0].unionByName(layers[1])
+    # One scan: each trip yields its pickup and its dropoff point as two rows.
+    both = trips.select(F.inline(F.array(
+        F.struct(F.lit("pickup").alias("layer"), F.col("pickup_location").alias("location")),
+        F.struct(F.lit("dropoff").alias("layer"), F.col("dropoff_location").alias("location")))))
+    pts = with_point(both, "", column="location").where(F.col("lon").isNotNull()).select("layer", "lon", "lat")
     matched = points_in_views(pts, views)
     p = precision_for_zoom(F.col("zoom"))
     return (matched.groupBy("view_id", "layer", tile_x(F.col("lon"), p).alias("tile_x"),
