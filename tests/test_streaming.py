@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripline import schemas
-from tripline.operators import metrics, transforms
+from tripline.functions.tiles import tile_x, tile_y
+from tripline.operators import geo, metrics, transforms
 from tripline.sources import messages
 from tripline.streaming import ingest, live
 
@@ -57,7 +58,7 @@ def test_live_windows_match_sliding_windows(spark, scratch, odd_dir):
     store = spark.read.schema(schemas.TRIP_STORE).parquet(f"{odd_dir}/trip_data_full.parquet")
     _stage(store, f"{scratch}/store")
     stream = spark.readStream.schema(schemas.TRIP_STORE).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/store")
-    panels = ["duration_histogram", "passenger_distribution", "vendor_counts"]
+    panels = ["duration_histogram", "passenger_distribution", "vendor_counts", "pickup_heatmap"]
     live.start_live_panels(stream, f"{scratch}/panes", f"{scratch}/ckpt", panels=panels, trigger=NOW).awaitTermination()
 
     # Brute force: Spark's own sliding windows copy every row into its 60 windows.
@@ -77,6 +78,11 @@ def test_live_windows_match_sliding_windows(spark, scratch, odd_dir):
     vendors = live.rollup_windows(live.read_partials(spark, f"{scratch}/panes", "vendor_counts"))
     expected_v = base.where(F.col("vendor_id").isNotNull()).groupBy(w.start.alias("ws"), "vendor_id").count()
     assert _rows(vendors, ["window_start", "vendor_id", "trip_count"]) == _rows(expected_v, ["ws", "vendor_id", "count"])
+    heat = live.rollup_windows(live.read_partials(spark, f"{scratch}/panes", "pickup_heatmap"))
+    pts = geo.with_point(base, "pickup").where(F.col("lon").isNotNull())
+    expected_h = pts.groupBy(w.start.alias("ws"), tile_x(F.col("lon"), 13).alias("x"),
+                             tile_y(F.col("lat"), 13).alias("y")).count()
+    assert _rows(heat, ["window_start", "tile_x", "tile_y", "trip_count"]) == _rows(expected_h, ["ws", "x", "y", "count"])
 
 
 def test_stream_hourly_average_equals_batch(spark, scratch, odd_dir):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.tiles import tile_x, tile_y
 from tripline.functions.times import utc_hour_start
-from tripline.functions.wkt import point_lon_lat
+from tripline.operators.geo import with_point
 
 WINDOW_SECONDS = 120
 SLIDE_SECONDS = 2
@@ -32,31 +32,38 @@ def _pane_start(ts: Column, slide: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
-def _points(df: DataFrame, which: str, lon: str, lat: str) -> DataFrame:
-    x, y = point_lon_lat(F.col(f"{which}_location"))
-    return df.withColumn(lon, x).withColumn(lat, y)
+def prepare_batch(trips: DataFrame, slide: int = SLIDE_SECONDS) -> DataFrame:
+    """Rows with an arrival time, their pane, and both points parsed once.
+
+    Keeps only the columns the panels read; invalid points are NULL.
+    """
+    rows = trips.where(F.col("create_time").isNotNull()).select(
+        _pane_start(F.col("create_time"), slide).alias("pane_start"), "trip_duration", "passenger_count",
+        "vendor_id", "pickup_location", "dropoff_location")
+    rows = with_point(rows, "pickup", "p_lon", "p_lat")
+    return with_point(rows, "dropoff", "d_lon", "d_lat").drop("pickup_location", "dropoff_location")
 
 
-def _panel_keys(batch: DataFrame, panel: str) -> DataFrame:
+def _panel_keys(rows: DataFrame, panel: str) -> DataFrame:
     """The rows and key columns each panel counts, before grouping."""
     if panel == "duration_histogram":
         d = F.col("trip_duration")
-        return batch.where(d.isNotNull()).select("pane_start", (F.floor(d / 60) * 60).cast("long").alias("bucket"))
+        return rows.where(d.isNotNull()).select("pane_start", (F.floor(d / 60) * 60).cast("long").alias("bucket"))
     if panel == "passenger_distribution":
-        return batch.where(F.col("passenger_count").isNotNull()).select("pane_start", "passenger_count")
+        return rows.where(F.col("passenger_count").isNotNull()).select("pane_start", "passenger_count")
     if panel == "vendor_counts":
-        return batch.where(F.col("vendor_id").isNotNull()).select("pane_start", "vendor_id")
+        return rows.where(F.col("vendor_id").isNotNull()).select("pane_start", "vendor_id")
     if panel in ("pickup_heatmap", "dropoff_heatmap"):
-        which = panel.split("_")[0]
-        pts = _points(batch, which, "lon", "lat").where(F.col("lon").isNotNull())
-        return pts.select("pane_start", tile_x(F.col("lon"), HEATMAP_PRECISION).alias("tile_x"),
-                          tile_y(F.col("lat"), HEATMAP_PRECISION).alias("tile_y"))
+        lon, lat = ("p_lon", "p_lat") if panel == "pickup_heatmap" else ("d_lon", "d_lat")
+        return rows.where(F.col(lon).isNotNull()).select(
+            "pane_start", tile_x(F.col(lon), HEATMAP_PRECISION).alias("tile_x"),
+            tile_y(F.col(lat), HEATMAP_PRECISION).alias("tile_y"))
     if panel == "trip_flows":
-        pts = _points(_points(batch, "pickup", "slon", "slat"), "dropoff", "dest_lon", "dest_lat")
-        pts = pts.where(F.col("slon").isNotNull() & F.col("dest_lon").isNotNull())
-        return pts.select("pane_start", "dest_lon", "dest_lat",
-                          tile_x(F.col("slon"), FLOW_PRECISION).alias("tile_x"),
-                          tile_y(F.col("slat"), FLOW_PRECISION).alias("tile_y"), "slon", "slat")
+        pts = rows.where(F.col("p_lon").isNotNull() & F.col("d_lon").isNotNull())
+        return pts.select("pane_start", F.col("d_lon").alias("dest_lon"), F.col("d_lat").alias("dest_lat"),
+                          tile_x(F.col("p_lon"), FLOW_PRECISION).alias("tile_x"),
+                          tile_y(F.col("p_lat"), FLOW_PRECISION).alias("tile_y"),
+                          F.col("p_lon").alias("slon"), F.col("p_lat").alias("slat"))
     raise ValueError(f"unknown panel {panel!r}")
 
 
@@ -64,9 +71,8 @@ PANELS = ["duration_histogram", "passenger_distribution", "vendor_counts", "pick
           "dropoff_heatmap", "trip_flows"]
 
 
-def pane_partials(batch: DataFrame, panel: str, slide: int = SLIDE_SECONDS) -> DataFrame:
-    """Per-batch partial counts of one panel per (pane, key)."""
-    rows = batch.where(F.col("create_time").isNotNull()).withColumn("pane_start", _pane_start(F.col("create_time"), slide))
+def partials_of(rows: DataFrame, panel: str) -> DataFrame:
+    """Partial counts of one panel per (pane, key) over prepared rows."""
     keyed = _panel_keys(rows, panel)
     keys = [c for c in keyed.columns if c not in ("slon", "slat")]
     aggs = [F.count(F.lit(1)).alias("trip_count")]
@@ -75,6 +81,11 @@ def pane_partials(batch: DataFrame, panel: str, slide: int = SLIDE_SECONDS) -> D
     return keyed.groupBy(*keys).agg(*aggs)
 
 
+def pane_partials(batch: DataFrame, panel: str, slide: int = SLIDE_SECONDS) -> DataFrame:
+    """Per-batch partial counts of one panel per (pane, key)."""
+    return partials_of(prepare_batch(batch, slide), panel)
+
+
 def start_live_panels(trips_stream: DataFrame, out_dir: str, checkpoint: str, panels=PANELS,
                       slide: int = SLIDE_SECONDS, trigger=None):
     """Start one streaming query that appends pane partials for each panel.
@@ -83,14 +94,14 @@ def start_live_panels(trips_stream: DataFrame, out_dir: str, checkpoint: str, pa
     a re-run batch overwrites its own partition.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        rows = prepare_batch(batch, slide).persist()
         try:
             for panel in panels:
-                (pane_partials(batch, panel, slide).withColumn("batch_id", F.lit(batch_id))
+                (partials_of(rows, panel).withColumn("batch_id", F.lit(batch_id))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(f"{out_dir}/{panel}"))
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     writer = trips_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger:
