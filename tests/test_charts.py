@@ -25,6 +25,17 @@ CASES = [
     (store_jobs.pickup_heatmap, geo.PICKUP_HEATMAP_SQL),
     (store_jobs.dropoff_heatmap, geo.DROPOFF_HEATMAP_SQL),
     (store_jobs.cell_flows, geo.CELL_FLOWS_SQL),
+    (store_jobs.recent_trips, metrics.RECENT_TRIPS_SQL),
+    (store_jobs.recent_duration_histogram, metrics.RECENT_DURATION_HISTOGRAM_SQL),
+    (store_jobs.recent_passenger_distribution, metrics.RECENT_PASSENGER_DISTRIBUTION_SQL),
+    (store_jobs.recent_vendor_counts, metrics.RECENT_VENDOR_COUNTS_SQL),
+    (store_jobs.recent_hourly_avg_duration, metrics.RECENT_HOURLY_AVG_DURATION_SQL),
+    (store_jobs.recent_duration_minute_histogram, metrics.RECENT_DURATION_MINUTE_HISTOGRAM_SQL),
+    (store_jobs.recent_pickup_heatmap, geo.RECENT_PICKUP_HEATMAP_SQL),
+    (store_jobs.recent_dropoff_heatmap, geo.RECENT_DROPOFF_HEATMAP_SQL),
+    (store_jobs.union_trip_indexes, metrics.UNION_TRIP_INDEXES_SQL),
+    (store_jobs.all_indexes_duration_histogram, metrics.ALL_INDEXES_DURATION_HISTOGRAM_SQL),
+    (store_jobs.viewport_filter, geo.VIEWPORT_FILTER_SQL),
 ]
 
 

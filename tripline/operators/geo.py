@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripline.functions.tiles import precision_for_zoom, tile_x, tile_y
 from tripline.functions.wkt import POINT_PATTERN
 from tripline.operators.filters import SAVED_VIEW_BOX, in_box
+from tripline.operators.metrics import recent_sql
 
 # Rows above which a join side is not broadcast.
 BROADCAST_ROW_LIMIT = 200_000
@@ -219,3 +220,17 @@ WHERE s_lon BETWEEN -180 AND 180 AND s_lat BETWEEN -90 AND 90
   AND d_lon BETWEEN -180 AND 180 AND d_lat BETWEEN -90 AND 90
 GROUP BY 1, 2, 3, 4
 """
+
+# The maps opened alone show the last fifteen minutes of arrivals.
+RECENT_PICKUP_HEATMAP_SQL = recent_sql(PICKUP_HEATMAP_SQL, minutes=15)
+RECENT_DROPOFF_HEATMAP_SQL = recent_sql(DROPOFF_HEATMAP_SQL, minutes=15)
+
+VIEWPORT_FILTER_SQL = f"""
+WITH p AS (SELECT *, {_sql_points('pickup_location', 'v')} FROM trip_data_full)
+SELECT create_time, id, vendor_id, pickup_datetime, dropoff_datetime, passenger_count,
+       pickup_location, dropoff_location, store_and_fwd_flag, trip_duration
+FROM p
+WHERE v_lon BETWEEN -180 AND 180 AND v_lat BETWEEN -90 AND 90
+  AND v_lon BETWEEN {SAVED_VIEW_BOX[0]} AND {SAVED_VIEW_BOX[2]}
+  AND v_lat BETWEEN {SAVED_VIEW_BOX[1]} AND {SAVED_VIEW_BOX[3]}
+"""

@@ -106,3 +106,34 @@ WHERE regexp_full_match(duration_formatted, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
   AND CAST(split_part(duration_formatted, ':', 3) AS INTEGER) <= 59
 GROUP BY 1
 """
+
+
+def recent_sql(body: str, table: str = "trip_data_full", minutes: int = 2) -> str:
+    """Reference SQL of a chart restricted to rows that arrived in the last `minutes`."""
+    recent = (f"recent AS (SELECT * FROM {table} WHERE create_time BETWEEN "
+              f"(SELECT max(create_time) FROM {table}) - INTERVAL '{minutes}' MINUTE "
+              f"AND (SELECT max(create_time) FROM {table}))")
+    body = body.replace(f"FROM {table}", "FROM recent")
+    stripped = body.lstrip()
+    if stripped.upper().startswith("WITH "):
+        return f"WITH {recent}, {stripped[5:]}"
+    return f"WITH {recent} {stripped}"
+
+
+RECENT_DURATION_HISTOGRAM_SQL = recent_sql(DURATION_HISTOGRAM_SQL)
+RECENT_PASSENGER_DISTRIBUTION_SQL = recent_sql(PASSENGER_DISTRIBUTION_SQL)
+RECENT_VENDOR_COUNTS_SQL = recent_sql(TRIPS_PER_VENDOR_SQL)
+RECENT_HOURLY_AVG_DURATION_SQL = recent_sql(HOURLY_AVG_DURATION_SQL)
+RECENT_DURATION_MINUTE_HISTOGRAM_SQL = recent_sql(DURATION_MINUTE_HISTOGRAM_SQL, "trip_duration_docs")
+
+# Every store matching trip_data_*, columns matched by name.
+UNION_TRIP_INDEXES_SQL = """
+SELECT create_time, id, vendor_id, pickup_datetime, dropoff_datetime, passenger_count,
+       pickup_location, dropoff_location, store_and_fwd_flag, trip_duration
+FROM (SELECT * FROM trip_data_full UNION ALL BY NAME SELECT * FROM trip_data_archive)
+"""
+
+ALL_INDEXES_DURATION_HISTOGRAM_SQL = DURATION_HISTOGRAM_SQL.replace(
+    "FROM trip_data_full", f"FROM ({UNION_TRIP_INDEXES_SQL}) AS stores")
+
+RECENT_TRIPS_SQL = recent_sql("SELECT * FROM trip_data_full")
