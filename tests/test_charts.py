@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.functions.wkt import POINT_PATTERN
-from tripline.operators import filters, geo, metrics
-from tripline.plans import store_jobs
+from tripline.operators import filters, geo, metrics, quality
+from tripline.plans import feed_jobs, store_jobs
 
 TABLES = ["trip_data_full", "trip_duration_docs", "trip_data_archive", "map_views"]
 
@@ -36,6 +36,7 @@ CASES = [
     (store_jobs.union_trip_indexes, metrics.UNION_TRIP_INDEXES_SQL),
     (store_jobs.all_indexes_duration_histogram, metrics.ALL_INDEXES_DURATION_HISTOGRAM_SQL),
     (store_jobs.viewport_filter, geo.VIEWPORT_FILTER_SQL),
+    (store_jobs.repeated_trips, quality.REPEATED_TRIPS_SQL),
 ]
 
 
@@ -184,3 +185,16 @@ def test_view_layers_against_brute_force(spark, sf001):
         mine = [r for r in clusters if r.view_id == v.view_id]
         assert sum(r.trip_count for r in mine) == int(m.sum())
         assert {r.kind for r in mine} <= ({"point"} if m.sum() <= 500 else {"cluster"})
+
+
+def test_arrival_lag_histogram_against_brute_force(spark, odd_dir):
+    topic = pd.read_parquet(f"{odd_dir}/trip_msg.parquet")
+    decoded = feed_jobs.decode_messages(spark, odd_dir).select("feed_offset", "create_time").toPandas()
+    merged = decoded.merge(topic[["feed_offset", "arrival_ts"]], on="feed_offset").dropna(subset=["create_time"])
+    arrival = merged.arrival_ts.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
+    created = pd.to_datetime(merged.create_time).astype("datetime64[us]")
+    lag = ((arrival - created).dt.total_seconds() // 1).astype(int)
+    expected = lag.value_counts().to_dict()
+    got = {r.lag_seconds: r.message_count for r in feed_jobs.arrival_lag_histogram(spark, odd_dir).collect()}
+    assert got == expected
+    assert min(got) < 0 < max(got)
