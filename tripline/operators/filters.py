@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.wkt import point_lon_lat
 
 # The dashboard's saved time range and the range of the maps opened alone.
 DASHBOARD_SPAN = dt.timedelta(minutes=2)
@@ -42,7 +41,9 @@ def in_box(lon, lat, box) -> "F.Column":
 
 def viewport_filter(trips: DataFrame, point: str = "pickup", box=SAVED_VIEW_BOX) -> DataFrame:
     """Rows whose pickup (or dropoff) point is valid and inside the box, edges included."""
+    from tripline.operators.geo import with_point
+
     if point not in ("pickup", "dropoff"):
         raise ValueError("point must be 'pickup' or 'dropoff'")
-    lon, lat = point_lon_lat(F.col(f"{point}_location"))
-    return trips.where(in_box(lon, lat, box))
+    located = with_point(trips, point, "_lon", "_lat")
+    return located.where(in_box(F.col("_lon"), F.col("_lat"), box)).select(*trips.columns)
