@@ -198,3 +198,12 @@ def test_arrival_lag_histogram_against_brute_force(spark, odd_dir):
     got = {r.lag_seconds: r.message_count for r in feed_jobs.arrival_lag_histogram(spark, odd_dir).collect()}
     assert got == expected
     assert min(got) < 0 < max(got)
+
+
+def test_catalog_pattern_union_equals_file_glob(spark, odd_dir):
+    from tripline.sources.tables import read_stores_matching, register_tables, union_tables_matching
+    register_tables(spark, odd_dir, ["trip_data_full", "trip_data_archive", "trip_duration_docs"])
+    by_catalog = union_tables_matching(spark, "trip_data_*", schemas.TRIP_STORE_COLUMNS)
+    by_glob = read_stores_matching(spark, odd_dir, "trip_data_*")
+    assert by_catalog.columns == by_glob.columns == schemas.TRIP_STORE_COLUMNS
+    assert sorted(map(tuple, by_catalog.collect()), key=repr) == sorted(map(tuple, by_glob.collect()), key=repr)

@@ -19,16 +19,6 @@ def wkt_point(lon: Column, lat: Column) -> Column:
     return F.concat(F.lit("POINT("), double_text(lon), F.lit(" "), double_text(lat), F.lit(")"))
 
 
-def point_lon(location: Column) -> Column:
-    """Longitude of a valid WKT point, else NULL (see `point_lon_lat`)."""
-    return point_lon_lat(location)[0]
-
-
-def point_lat(location: Column) -> Column:
-    """Latitude of a valid WKT point, else NULL (see `point_lon_lat`)."""
-    return point_lon_lat(location)[1]
-
-
 def point_lon_lat(location: Column):
     """(lon, lat) Columns of a WKT point, both NULL unless the point is valid.
 
@@ -40,8 +30,3 @@ def point_lon_lat(location: Column):
     ok = lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
     return F.when(ok, lon), F.when(ok, lat)
 
-
-def is_valid_point(location: Column) -> Column:
-    """True when the text is a valid point, False otherwise (also for NULL)."""
-    lon, _ = point_lon_lat(location)
-    return F.coalesce(lon.isNotNull(), F.lit(False))

@@ -3,7 +3,8 @@
 from pyspark.ml import PipelineModel
 
 from tripline.operators import model
-from tripline.session import run_dir
+from tripline.session import run_dir, use_utc
+from tripline.sources.tables import register_tables
 from tripline.plans.store_jobs import _store
 
 
@@ -36,7 +37,8 @@ def score_trips(spark, data_dir):
 
 def train_duration_classifier(spark, data_dir):
     """Read the store by table name, fit, save the model and store every row's prediction."""
-    _store(spark, data_dir).createOrReplaceTempView("trip_data_full")
+    use_utc(spark)
+    register_tables(spark, data_dir, ["trip_data_full"])
     trips = spark.table("trip_data_full")
     fitted = PipelineModel.load(_fit_and_save(spark, trips))
     out = run_dir(spark, "trip_predictions")

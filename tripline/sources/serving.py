@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tripline import schemas
 from tripline.functions.durations import clock_seconds
@@ -93,10 +92,3 @@ def upsert_trip_store(spark: SparkSession, updates: DataFrame, table: str, locat
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
-
-def table_exists(spark: SparkSession, table: str) -> bool:
-    try:
-        spark.table(table)
-        return True
-    except AnalysisException:
-        return False
