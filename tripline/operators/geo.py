@@ -20,8 +20,6 @@ BROADCAST_ROW_LIMIT = 200_000
 # Size of the grid cells, in degrees, used to match points with view boxes.
 VIEW_GRID_DEGREES = 1.0
 
-CLUSTER_COLUMNS = ["kind", "id", "tile_x", "tile_y", "lon", "lat", "trip_count"]
-
 
 def with_point(trips: DataFrame, which: str, lon: str = "lon", lat: str = "lat",
                column: str = None) -> DataFrame:
