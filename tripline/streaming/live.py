@@ -156,18 +156,20 @@ def live_heatmap(windows: DataFrame) -> DataFrame:
 def live_trip_flows(windows: DataFrame, max_dests: int = 100, max_sources: int = 500) -> DataFrame:
     """Per window: the busiest destinations and the busiest pickup tiles feeding each.
 
-    Ranks use row_number with a limit, which Spark evaluates per map task
-    before the shuffle, so a window or destination with many rows is cut
-    down to the top entries inside each task first.
+    Works on one rollup of (window, destination, tile) rows.  A destination's
+    total is a sum over its (window, destination) rows, which also ranks its
+    tiles; a dense rank per window then keeps the `max_dests` busiest
+    destinations (ties by lon, then lat).  Both ranks are limits that Spark
+    applies inside each map task before the shuffle, so a busy window or a
+    hub destination is cut down to its top entries early.
     """
-    dests = windows.groupBy("window_start", "dest_lon", "dest_lat").agg(F.sum("trip_count").alias("_n"))
-    dest_rank = F.row_number().over(Window.partitionBy("window_start")
-                                    .orderBy(F.desc("_n"), "dest_lon", "dest_lat"))
-    top = dests.withColumn("_r", dest_rank).where(F.col("_r") <= max_dests).select("window_start", "dest_lon", "dest_lat")
-    kept = windows.join(top, ["window_start", "dest_lon", "dest_lat"], "left_semi")
-    src_rank = F.row_number().over(Window.partitionBy("window_start", "dest_lon", "dest_lat")
-                                   .orderBy(F.desc("trip_count"), "tile_x", "tile_y"))
-    return (kept.withColumn("_r", src_rank).where(F.col("_r") <= max_sources)
+    per_dest = Window.partitionBy("window_start", "dest_lon", "dest_lat")
+    ranked = (windows.withColumn("_dest_n", F.sum("trip_count").over(per_dest))
+              .withColumn("_src_rank", F.row_number().over(per_dest.orderBy(F.desc("trip_count"), "tile_x", "tile_y")))
+              .where(F.col("_src_rank") <= max_sources))
+    dest_rank = F.dense_rank().over(Window.partitionBy("window_start")
+                                    .orderBy(F.desc("_dest_n"), "dest_lon", "dest_lat"))
+    return (ranked.withColumn("_dest_rank", dest_rank).where(F.col("_dest_rank") <= max_dests)
             .select("window_start", "window_end", "dest_lon", "dest_lat", "tile_x", "tile_y",
                     (F.col("sum_lon") / F.col("trip_count")).alias("src_lon"),
                     (F.col("sum_lat") / F.col("trip_count")).alias("src_lat"), "trip_count"))
