@@ -51,15 +51,25 @@ def test_csv_header_mismatch_fails(spark, scratch):
         csv_files.read_csv(spark, f"{scratch}/renamed", schemas.RAW_TRIPS).collect()
 
 
-def test_prepare_trip_file_orders_and_types(spark, odd_dir):
-    out = raw_jobs.prepare_trip_file(spark, odd_dir).collect()
+def test_prepare_trip_file_orders_and_types(spark, odd_dir, scratch):
     raw = spark.read.schema(schemas.RAW_TRIPS).parquet(f"{odd_dir}/raw_trips.parquet")
+    csv_files.write_csv(raw, f"{scratch}/raw")
+    out = raw_jobs.prepare_trip_file(spark, f"{scratch}/raw", f"{scratch}/prepared").collect()
     assert len(out) == raw.count()
     keys = [(r.pickup_datetime is None, r.pickup_datetime or dt.datetime.min, r.id is None,
              (r.id or "").encode("utf-8")) for r in out]
     assert keys == sorted(keys)
     expected = transforms.prepare_trips(raw).collect()
     assert _multiset(out) == _multiset(expected)
+    header = spark.read.text(f"{scratch}/prepared").first().value
+    assert header == ",".join(f.name for f in schemas.PREPARED_TRIPS.fields)
+
+
+def test_prepare_trip_file_fails_on_renamed_header(spark, scratch):
+    df = spark.createDataFrame(ODD_RAW[:1], schemas.RAW_TRIPS).withColumnRenamed("trip_duration", "duration")
+    csv_files.write_csv(df, f"{scratch}/raw")
+    with pytest.raises(Exception):
+        raw_jobs.prepare_trip_file(spark, f"{scratch}/raw", f"{scratch}/prepared")
 
 
 def test_prepare_rounds_half_to_even(spark):
