@@ -129,13 +129,38 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     table, loc = "upsert_test", f"{scratch}/by_id"
     first = {r.id: r.trip_duration for r in serving.upsert_trip_store(spark, df, table, loc).collect()}
     assert first == {"a": 20, "b": 31, "c": 40, "d": 50}
-    before = sorted(map(tuple, spark.table(table).collect()), key=repr)
+    before = sorted(map(tuple, spark.table(table).select(*schemas.TRIP_STORE_COLUMNS).collect()), key=repr)
     again = sorted(map(tuple, serving.upsert_trip_store(spark, df, table, loc).collect()), key=repr)
     assert again == before and len(again) == 4
     part = sorted(map(tuple, serving.upsert_trip_store(spark, df.where("id = 'a'"), table, loc).collect()), key=repr)
     assert part == before
     assert {r.id: r.trip_duration for r in spark.table(table).collect()} == first
+    assert "id_bucket" in spark.table(table).columns
     newer = spark.createDataFrame([(t + dt.timedelta(seconds=9), "a", 1, None, None, 1, None, None, "N", 99)],
                                   schemas.TRIP_STORE)
     after = {r.id: r.trip_duration for r in serving.upsert_trip_store(spark, newer, table, loc).collect()}
     assert after == {"a": 99, "b": 31, "c": 40, "d": 50}
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch, sf001):
+    import glob
+    import os
+
+    trips = spark.read.schema(schemas.TRIP_STORE).parquet(f"{sf001}/trip_data_full.parquet")
+    table, loc = "upsert_buckets_test", f"{scratch}/by_id"
+    first = serving.upsert_trip_store(spark, trips, table, loc, buckets=16)
+    expected_ids = trips.where("id IS NOT NULL").select("id").distinct().count()
+    assert first.count() == expected_ids == first.select("id").distinct().count()
+    before = {p: sorted(os.listdir(p)) for p in glob.glob(f"{loc}/id_bucket=*")}
+    assert len(before) == 16
+    one = trips.where("id IS NOT NULL").limit(1)
+    newer = one.withColumn("create_time", F.col("create_time") + F.expr("INTERVAL 1 DAY")) \
+               .withColumn("trip_duration", F.lit(123456))
+    bucket = newer.select(F.pmod(F.xxhash64("id"), F.lit(16)).alias("b")).first().b
+    after_df = serving.upsert_trip_store(spark, newer, table, loc, buckets=16)
+    after = {p: sorted(os.listdir(p)) for p in glob.glob(f"{loc}/id_bucket=*")}
+    changed = [p for p in before if before[p] != after[p]]
+    assert changed == [f"{loc}/id_bucket={bucket}"]
+    assert after_df.count() == expected_ids
+    new_id = newer.first().id
+    assert after_df.where(F.col("id") == new_id).first().trip_duration == 123456

@@ -75,20 +75,50 @@ def _latest_per_id(rows: DataFrame) -> DataFrame:
             .select("_best.row.*"))
 
 
-def upsert_trip_store(spark: SparkSession, updates: DataFrame, table: str, location: str) -> DataFrame:
+def _overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Replace only the partitions present in `df` (dynamic partition overwrite).
+
+    `insertInto` takes the mode from the session, so it is set for this
+    write and restored afterwards.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
+# Number of id-hash buckets of the merge target.  A merge rewrites only the
+# buckets its incoming rows fall into.
+ID_BUCKETS = 256
+
+
+def upsert_trip_store(spark: SparkSession, updates: DataFrame, table: str, location: str,
+                      buckets: int = ID_BUCKETS) -> DataFrame:
     """Merge trip documents into `table` keyed by id, keeping each trip's latest version.
 
     New ids are inserted and older versions replaced; rerunning with the same
-    input leaves the table unchanged.  The merged result is checkpointed to
-    the shared checkpoint folder before it replaces the table, so the write
-    does not read the files it overwrites.
+    input, or any part of it, leaves the table unchanged.  The table is
+    partitioned by a hash bucket of the id, and a merge reads and rewrites
+    only the buckets that the incoming rows touch (their bucket numbers are
+    at most `buckets` values, collected to pick the partitions).  The merged
+    rows are checkpointed to the shared checkpoint folder before they replace
+    those partitions, so the write never reads the files it overwrites.
     """
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TRIP_STORE.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{location}'")
-    current = spark.table(table).select(*schemas.TRIP_STORE_COLUMNS)
-    merged = _latest_per_id(current.unionByName(updates.select(*schemas.TRIP_STORE_COLUMNS)))
-    merged = merged.checkpoint(eager=True)
-    merged.write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
-
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, id_bucket int) USING parquet "
+              f"PARTITIONED BY (id_bucket) LOCATION '{location}'")
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+    incoming = updates.where(F.col("id").isNotNull()).select(*schemas.TRIP_STORE_COLUMNS)
+    touched = [r[0] for r in incoming.select(bucket.alias("b")).distinct().collect()]
+    if touched:
+        current = spark.table(table).where(F.col("id_bucket").isin(touched)).select(*schemas.TRIP_STORE_COLUMNS)
+        merged = _latest_per_id(current.unionByName(incoming)).withColumn("id_bucket", bucket)
+        merged = merged.checkpoint(eager=True)
+        # Rebalance by bucket: AQE sizes the write tasks from the data, splitting
+        # a large bucket over many tasks and packing small buckets together.
+        _overwrite_partitions(spark, merged.hint("rebalance", "id_bucket"), table)
+        spark.catalog.refreshTable(table)
+    return spark.table(table).select(*schemas.TRIP_STORE_COLUMNS)
