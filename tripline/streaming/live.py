@@ -123,7 +123,10 @@ def rollup_windows(partials: DataFrame, window_seconds: int = WINDOW_SECONDS,
             and not c.startswith("sum_")]
     sums = [c for c in partials.columns if c.startswith("sum_")]
     start = F.timestamp_micros(F.unix_micros("pane_start") - F.col("_k") * F.lit(slide * 1_000_000))
-    expanded = partials.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    # The partials are small (often one file) but expand n-fold: spread them
+    # over the shuffle partitions first so the expansion runs in parallel.
+    parts = int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    expanded = partials.repartition(parts).withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
     out = (expanded.groupBy(start.alias("window_start"), *keys)
            .agg(F.sum("trip_count").alias("trip_count"), *[F.sum(c).alias(c) for c in sums]))
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(window_seconds * 1_000_000))
