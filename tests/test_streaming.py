@@ -98,3 +98,35 @@ def test_stream_hourly_average_equals_batch(spark, scratch, odd_dir):
     a = {r.pickup_hour: r.avg_duration for r in got.collect()}
     for r in expected.collect():
         assert (a[r.pickup_hour] is None and r.avg_duration is None) or a[r.pickup_hour] == pytest.approx(r.avg_duration)
+
+
+def test_continuous_ingest_picks_up_new_files_across_a_restart(spark, scratch, odd_dir):
+    topic = spark.read.schema(schemas.TOPIC).parquet(f"{odd_dir}/trip_msg.parquet")
+    parts = topic.randomSplit([1.0, 1.0, 1.0], seed=7)
+    sinks = {ingest.TRIP_SINK: f"{scratch}/trips", ingest.QUARANTINE_SINK: f"{scratch}/quarantine"}
+    src = f"{scratch}/topic"
+    parts[0].write.parquet(f"{src}/part=0")
+
+    def start():
+        stream = spark.readStream.schema(schemas.TOPIC).parquet(f"{src}/*")
+        return ingest.start_ingest(stream, sinks, f"{scratch}/ckpt", trigger={"processingTime": "1 second"})
+
+    def stored():
+        return ingest.read_sink(spark, sinks[ingest.TRIP_SINK], ingest.TRIP_SINK).count()
+
+    q = start()
+    q.processAllAvailable()
+    expected = messages.decode_messages(parts[0]).count()
+    assert stored() == expected
+    parts[1].write.parquet(f"{src}/part=1")
+    q.processAllAvailable()
+    expected += messages.decode_messages(parts[1]).count()
+    assert stored() == expected
+    q.stop()
+    parts[2].write.parquet(f"{src}/part=2")
+    q = start()
+    q.processAllAvailable()
+    q.stop()
+    assert stored() == messages.decode_messages(topic).count()
+    quarantined = ingest.read_sink(spark, sinks[ingest.QUARANTINE_SINK], ingest.QUARANTINE_SINK).count()
+    assert stored() + quarantined == topic.count()
