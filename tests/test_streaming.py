@@ -130,3 +130,21 @@ def test_continuous_ingest_picks_up_new_files_across_a_restart(spark, scratch, o
     assert stored() == messages.decode_messages(topic).count()
     quarantined = ingest.read_sink(spark, sinks[ingest.QUARANTINE_SINK], ingest.QUARANTINE_SINK).count()
     assert stored() + quarantined == topic.count()
+
+
+def test_ingested_store_prunes_arrival_dates(spark, scratch, odd_dir):
+    from tripline.operators import filters
+
+    topic = spark.read.schema(schemas.TOPIC).parquet(f"{odd_dir}/trip_msg.parquet")
+    _stage(topic, f"{scratch}/topic", files=2)
+    sinks = {ingest.TRIP_SINK: f"{scratch}/trips"}
+    stream = messages.topic_from_files(spark, f"{scratch}/topic")
+    ingest.start_ingest(stream, sinks, f"{scratch}/ckpt", trigger=NOW).awaitTermination()
+    store = ingest.read_store(spark, sinks[ingest.TRIP_SINK], ingest.TRIP_SINK)
+    assert "arrival_date" in store.columns
+    recent = filters.recent_trips(store)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(arrival_date" in plan
+    flat = transforms.enrich_trips(messages.decode_messages(topic, keep=()))
+    cols = schemas.TRIP_STORE_COLUMNS
+    assert _rows(recent, cols) == _rows(filters.recent_trips(flat), cols)

@@ -24,14 +24,19 @@ def recent_trips(trips: DataFrame, now=None, span: dt.timedelta = DASHBOARD_SPAN
 
     `now` defaults to the latest arrival in the table.  The bounds become
     literals, so the filter is pushed into the Parquet scan and skips row
-    groups (and date partitions) outside the range.  NULL arrival is out.
+    groups outside the range; on a store partitioned by `arrival_date` it
+    also prunes every other day's partitions.  NULL arrival is out.
     """
     if now is None:
         now = latest_arrival(trips, column)
     if now is None:
         return trips.where(F.lit(False))
     lo, hi = now - span, now
-    return trips.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+    out = trips.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+    if column == "create_time" and "arrival_date" in trips.columns:
+        # Stores written by the ingest are partitioned by UTC arrival date.
+        out = out.where(F.col("arrival_date").between(F.lit(lo.date()), F.lit(hi.date())))
+    return out
 
 
 def in_box(lon, lat, box) -> "F.Column":

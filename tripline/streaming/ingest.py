@@ -23,8 +23,17 @@ QUARANTINE_SINK = "quarantine"
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch into its own partitions, replacing them if the batch re-runs.
+
+    Store rows are also partitioned by their UTC arrival date, so a reader
+    filtering on recent arrivals skips every other day's folders.
+    """
+    parts = ["batch_id"]
+    if "create_time" in df.columns:
+        df = df.withColumn("arrival_date", F.to_date("create_time"))
+        parts = ["arrival_date", "batch_id"]
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
 def batch_writer(sinks: dict, on_written=None):
@@ -65,8 +74,19 @@ def start_ingest(topic_stream: DataFrame, sinks: dict, checkpoint: str, trigger=
     return writer.start()
 
 
-def read_sink(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The rows a sink holds, without the batch partition column."""
+def read_store(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A store written by the ingest, keeping its `arrival_date` partition column.
+
+    Readers that filter on arrival time (`operators.filters.recent_trips`)
+    use it to prune partitions.
+    """
     schema = {TRIP_SINK: schemas.TRIP_STORE, DURATION_SINK: schemas.DURATION_STORE}.get(name)
-    df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
-    return df.drop("batch_id")
+    df = spark.read.parquet(path)
+    cols = [f.name for f in schema.fields] if schema is not None else [c for c in df.columns if c != "batch_id"]
+    extra = ["arrival_date"] if "arrival_date" in df.columns and "arrival_date" not in cols else []
+    return df.select(*cols, *extra)
+
+
+def read_sink(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The rows a sink holds, in the sink's own columns."""
+    return read_store(spark, path, name).drop("arrival_date")
