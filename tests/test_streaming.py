@@ -148,3 +148,10 @@ def test_ingested_store_prunes_arrival_dates(spark, scratch, odd_dir):
     flat = transforms.enrich_trips(messages.decode_messages(topic, keep=()))
     cols = schemas.TRIP_STORE_COLUMNS
     assert _rows(recent, cols) == _rows(filters.recent_trips(flat), cols)
+    import glob
+
+    import pyarrow.parquet as pq
+    some_file = glob.glob(f"{sinks[ingest.TRIP_SINK]}/*/*/*.parquet")[0]
+    column = pq.ParquetFile(some_file).schema.column(0)
+    assert column.name == "create_time" and column.physical_type == "INT64"
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"

@@ -44,6 +44,10 @@ def batch_writer(sinks: dict, on_written=None):
     for progress reporting.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Microsecond timestamps carry min/max statistics, so arrival-time
+        # filters skip row groups.  The batch runs in the stream's own
+        # session, so this does not change the caller's session.
+        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         parsed = parse_messages(batch).persist()
         try:
             accepted = parsed.where(F.col("reject_reason").isNull())
