@@ -114,10 +114,16 @@ def publish_to_files(messages: DataFrame, path: str) -> None:
 
 
 def topic_from_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = "trip_msg",
-                     starting_offsets: str = "earliest") -> DataFrame:
-    """A Kafka topic as a stream of (feed_partition, feed_offset, arrival_ts, payload)."""
-    src = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+                     starting_offsets: str = "earliest", **options) -> DataFrame:
+    """A Kafka topic as a stream of (feed_partition, feed_offset, arrival_ts, payload).
+
+    Extra `options` go to the Kafka source, e.g. `maxOffsetsPerTrigger` to
+    bound a micro-batch or `minPartitions` to split a busy topic partition
+    over more tasks than the topic has partitions.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    src = reader.options(**{k: str(v) for k, v in options.items()}).load()
     return src.select(F.col("partition").alias("feed_partition"), F.col("offset").alias("feed_offset"),
                       F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("payload"))
 
