@@ -44,3 +44,14 @@ def test_assembled_features(spark):
     df = df.union(spark.sql("SELECT TIMESTAMP'2025-03-14 17:24:55' AS pickup_datetime, 700 AS trip_duration"))
     out = model.assemble_features(df).collect()
     assert [(list(r.features), r.label) for r in out] == [([17.0], 1)]
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, sf001, scratch):
+    from pyspark.ml import PipelineModel
+
+    trips = spark.read.schema(schemas.TRIP_STORE).parquet(f"{sf001}/trip_data_full.parquet")
+    fitted = model.fit_duration_model(trips)
+    fitted.write().overwrite().save(f"{scratch}/model")
+    a = model.score_trips(fitted, trips).orderBy("hour_feature", "label").collect()
+    b = model.score_trips(PipelineModel.load(f"{scratch}/model"), trips).orderBy("hour_feature", "label").collect()
+    assert a == b

@@ -1,7 +1,5 @@
 """Model jobs: feature assembly, fitting, scoring and the end-to-end training run."""
 
-from pyspark.ml import PipelineModel
-
 from tripline.operators import model
 from tripline.session import run_dir, use_utc
 from tripline.sources.tables import register_tables
@@ -13,23 +11,23 @@ def assemble_features(spark, data_dir):
 
 
 def _fit_and_save(spark, trips):
+    """Fit the model and save it for later scoring; returns the fitted model."""
     path = run_dir(spark, "duration_model")
     fitted = model.fit_duration_model(trips)
     fitted.write().overwrite().save(path)
-    return path
+    return fitted
 
 
 def fit_duration_model(spark, data_dir):
     """Fit, save the model for scoring, and report its parameters."""
     trips = _store(spark, data_dir)
-    path = _fit_and_save(spark, trips)
-    return model.model_summary(PipelineModel.load(path), model.training_rows(trips))
+    return model.model_summary(_fit_and_save(spark, trips), model.training_rows(trips))
 
 
 def score_trips(spark, data_dir):
     """Fit and save the model, then score its training rows into a table."""
     trips = _store(spark, data_dir)
-    fitted = PipelineModel.load(_fit_and_save(spark, trips))
+    fitted = _fit_and_save(spark, trips)
     out = run_dir(spark, "scored_trips")
     model.score_trips(fitted, trips).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -40,7 +38,7 @@ def train_duration_classifier(spark, data_dir):
     use_utc(spark)
     register_tables(spark, data_dir, ["trip_data_full"])
     trips = spark.table("trip_data_full")
-    fitted = PipelineModel.load(_fit_and_save(spark, trips))
+    fitted = _fit_and_save(spark, trips)
     out = run_dir(spark, "trip_predictions")
     model.score_trips(fitted, trips).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
