@@ -14,7 +14,7 @@ DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_EPOCH_MILLIS_TEXT = r"^-?[0-9]{1,18}$"
+_EPOCH_MILLIS_TEXT = r"^-?[0-9]+$"
 # Epoch milliseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999 UTC.
 MIN_EPOCH_MILLIS = -62135596800000
 MAX_EPOCH_MILLIS = 253402300799999
@@ -50,6 +50,7 @@ def normalize_date_text(text: Column) -> Column:
     milliseconds (optional minus and digits) within years 1-9999.  No trimming;
     anything else is NULL, and huge numbers give NULL without overflow.
     """
+    # try_cast gives NULL on overflow, so any digit count is safe here.
     millis = F.when(text.rlike(_EPOCH_MILLIS_TEXT), text.try_cast("long"))
     in_range = millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
     return F.coalesce(
