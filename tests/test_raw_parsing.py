@@ -78,3 +78,49 @@ def test_round_duration_against_python(spark, odd_dir):
     assert halves
     for r in rows:
         assert r.trip_duration == _rounded(_none(r.raw_duration)), r.raw_duration
+
+
+
+def _java_style(x):
+    """Shortest round-trip digits; plain for 0.001 <= |x| < 1e7, else d.dddEn; zero is 0.0."""
+    from decimal import Decimal
+
+    if x == 0:
+        return "0.0"
+    t = Decimal(repr(abs(x))).as_tuple()
+    digits = "".join(map(str, t.digits)).rstrip("0") or "0"
+    exp = len(t.digits) + t.exponent - 1
+    sign = "-" if x < 0 else ""
+    if 1e-3 <= abs(x) < 1e7:
+        if exp >= 0:
+            whole, frac = digits[:exp + 1].ljust(exp + 1, "0"), digits[exp + 1:] or "0"
+        else:
+            whole, frac = "0", "0" * (-exp - 1) + digits
+        return f"{sign}{whole}.{frac}"
+    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exp}"
+
+
+def test_java_style_examples():
+    for v, text in [(-74.0, "-74.0"), (0.0001, "1.0E-4"), (1e7, "1.0E7"), (9999999.0, "9999999.0"),
+                    (0.001, "0.001"), (-73.9821548461914, "-73.9821548461914"), (123456.5, "123456.5"),
+                    (1.5e-10, "1.5E-10"), (2.5e300, "2.5E300"), (40.76793670654297, "40.76793670654297"),
+                    (-0.0, "0.0"), (1e-05, "1.0E-5")]:
+        assert _java_style(v) == text
+
+
+def test_point_text_matches_shortest_format(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from tripline.functions.wkt import wkt_point
+
+    raw = spark.read.parquet(f"{odd_dir}/raw_trips.parquet").select("pickup_longitude", "pickup_latitude",
+                                                                    "dropoff_longitude", "dropoff_latitude")
+    out = raw.select("*", wkt_point(F.col("pickup_longitude"), F.col("pickup_latitude")).alias("p"),
+                     wkt_point(F.col("dropoff_longitude"), F.col("dropoff_latitude")).alias("d")).collect()
+    for r in out:
+        for lon, lat, text in ((r.pickup_longitude, r.pickup_latitude, r.p),
+                               (r.dropoff_longitude, r.dropoff_latitude, r.d)):
+            if lon is None or lat is None:
+                assert text is None
+            else:
+                assert text == f"POINT({_java_style(lon)} {_java_style(lat)})"
