@@ -155,3 +155,33 @@ def test_ingested_store_prunes_arrival_dates(spark, scratch, odd_dir):
     column = pq.ParquetFile(some_file).schema.column(0)
     assert column.name == "create_time" and column.physical_type == "INT64"
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_live_flows_match_sliding_windows(spark, scratch, odd_dir):
+    from pyspark.sql import Window
+
+    store = spark.read.schema(schemas.TRIP_STORE).parquet(f"{odd_dir}/trip_data_full.parquet")
+    _stage(store, f"{scratch}/store")
+    stream = spark.readStream.schema(schemas.TRIP_STORE).parquet(f"{scratch}/store")
+    live.start_live_panels(stream, f"{scratch}/panes", f"{scratch}/ckpt", panels=["trip_flows"],
+                           trigger=NOW).awaitTermination()
+    got = live.live_trip_flows(live.rollup_windows(live.read_partials(spark, f"{scratch}/panes", "trip_flows")),
+                               max_dests=5, max_sources=3)
+
+    # Brute force: sliding windows over the rows, then explicit top-k by joins.
+    pts = geo.with_point(geo.with_point(store.where(F.col("create_time").isNotNull()), "pickup", "slon", "slat"),
+                         "dropoff", "dest_lon", "dest_lat").where(F.col("slon").isNotNull() & F.col("dest_lon").isNotNull())
+    w = F.window("create_time", "120 seconds", "2 seconds")
+    pairs = (pts.groupBy(w.start.alias("ws"), "dest_lon", "dest_lat", tile_x(F.col("slon"), 13).alias("tx"),
+                         tile_y(F.col("slat"), 13).alias("ty"))
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("slon").alias("ax")))
+    dest_n = pairs.groupBy("ws", "dest_lon", "dest_lat").agg(F.sum("n").alias("dn"))
+    top = dest_n.withColumn("r", F.rank().over(Window.partitionBy("ws").orderBy(F.desc("dn"), "dest_lon", "dest_lat")))
+    kept = pairs.join(top.where("r <= 5"), ["ws", "dest_lon", "dest_lat"])
+    kept = kept.withColumn("r2", F.rank().over(Window.partitionBy("ws", "dest_lon", "dest_lat")
+                                               .orderBy(F.desc("n"), "tx", "ty"))).where("r2 <= 3")
+    expected = {(r.ws, r.dest_lon, r.dest_lat, r.tx, r.ty): (r.n, r.ax) for r in kept.collect()}
+    actual = {(r.window_start, r.dest_lon, r.dest_lat, r.tile_x, r.tile_y): (r.trip_count, r.src_lon)
+              for r in got.collect()}
+    assert actual.keys() == expected.keys()
+    assert all(actual[k][0] == expected[k][0] and abs(actual[k][1] - expected[k][1]) < 1e-9 for k in actual)
