@@ -35,7 +35,8 @@ def recent_trips(trips: DataFrame, now=None, span: dt.timedelta = DASHBOARD_SPAN
     out = trips.where(F.col(column).between(F.lit(lo), F.lit(hi)))
     if column == "create_time" and "arrival_date" in trips.columns:
         # Stores written by the ingest are partitioned by UTC arrival date.
-        out = out.where(F.col("arrival_date").between(F.lit(lo.date()), F.lit(hi.date())))
+        # Dates are taken in the session zone, as the partitions were written.
+        out = out.where(F.col("arrival_date").between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
     return out
 
 
