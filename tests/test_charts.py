@@ -37,6 +37,10 @@ CASES = [
     (store_jobs.all_indexes_duration_histogram, metrics.ALL_INDEXES_DURATION_HISTOGRAM_SQL),
     (store_jobs.viewport_filter, geo.VIEWPORT_FILTER_SQL),
     (store_jobs.repeated_trips, quality.REPEATED_TRIPS_SQL),
+    (store_jobs.pickup_clusters, geo.PICKUP_CLUSTERS_SQL),
+    (store_jobs.dropoff_clusters, geo.DROPOFF_CLUSTERS_SQL),
+    (store_jobs.trip_flows, geo.TRIP_FLOWS_SQL),
+    (store_jobs.map_view_heatmaps, geo.MAP_VIEW_HEATMAPS_SQL),
 ]
 
 

@@ -232,3 +232,58 @@ WHERE v_lon BETWEEN -180 AND 180 AND v_lat BETWEEN -90 AND 90
   AND v_lon BETWEEN {SAVED_VIEW_BOX[0]} AND {SAVED_VIEW_BOX[2]}
   AND v_lat BETWEEN {SAVED_VIEW_BOX[1]} AND {SAVED_VIEW_BOX[3]}
 """
+
+
+def _cluster_sql(which: str, box=SAVED_VIEW_BOX, precision: int = 13, max_points: int = 10_000) -> str:
+    n = 2 ** precision
+    west, south, east, north = box
+    return f"""
+WITH p AS (SELECT id, {_sql_points(which + '_location', 'p')} FROM trip_data_full),
+v AS (SELECT * FROM p WHERE p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90
+      AND p_lon BETWEEN {west} AND {east} AND p_lat BETWEEN {south} AND {north}),
+c AS (SELECT count(*) AS matches FROM v)
+SELECT 'point' AS kind, id, CAST(NULL AS INTEGER) AS tile_x, CAST(NULL AS INTEGER) AS tile_y,
+       p_lon AS lon, p_lat AS lat, CAST(1 AS BIGINT) AS trip_count
+FROM v WHERE (SELECT matches FROM c) <= {max_points}
+UNION ALL
+SELECT 'cluster', NULL, {_sql_tile_x('p_lon', n)}, {_sql_tile_y('p_lat', n)}, avg(p_lon), avg(p_lat), count(*)
+FROM v WHERE (SELECT matches FROM c) > {max_points} GROUP BY 3, 4
+"""
+
+
+# Reference SQL of the point-or-cluster layers in the saved view.
+PICKUP_CLUSTERS_SQL = _cluster_sql("pickup")
+DROPOFF_CLUSTERS_SQL = _cluster_sql("dropoff")
+
+# Reference SQL of the flow layer: 100 busiest exact destinations, 500 busiest
+# precision-13 pickup tiles each.
+TRIP_FLOWS_SQL = f"""
+WITH p AS (SELECT {_sql_points('pickup_location', 's')}, {_sql_points('dropoff_location', 'd')} FROM trip_data_full),
+v AS (SELECT * FROM p WHERE s_lon BETWEEN -180 AND 180 AND s_lat BETWEEN -90 AND 90
+      AND d_lon BETWEEN -180 AND 180 AND d_lat BETWEEN -90 AND 90),
+dests AS (SELECT d_lon, d_lat FROM v GROUP BY 1, 2 ORDER BY count(*) DESC, d_lon, d_lat LIMIT 100),
+pairs AS (SELECT v.d_lon, v.d_lat, {_sql_tile_x('s_lon')} AS tile_x, {_sql_tile_y('s_lat')} AS tile_y,
+                 avg(s_lon) AS src_lon, avg(s_lat) AS src_lat, count(*) AS trip_count
+          FROM v JOIN dests ON v.d_lon = dests.d_lon AND v.d_lat = dests.d_lat GROUP BY 1, 2, 3, 4),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY d_lon, d_lat ORDER BY trip_count DESC, tile_x, tile_y) AS r
+           FROM pairs)
+SELECT d_lon AS dest_lon, d_lat AS dest_lat, tile_x, tile_y, src_lon, src_lat, trip_count FROM ranked WHERE r <= 500
+"""
+
+# Reference SQL of the per-view heatmaps: precision ceil(zoom) + 2 per view.
+MAP_VIEW_HEATMAPS_SQL = f"""
+WITH pts AS (
+  SELECT 'pickup' AS layer, {_sql_points('pickup_location', 'p')} FROM trip_data_full
+  UNION ALL
+  SELECT 'dropoff' AS layer, {_sql_points('dropoff_location', 'p')} FROM trip_data_full),
+v AS (SELECT * FROM pts WHERE p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90),
+m AS (SELECT view_id, layer, p_lon, p_lat, CAST(pow(2, CAST(ceil(zoom) AS INTEGER) + 2) AS BIGINT) AS n
+      FROM v JOIN map_views ON p_lon BETWEEN west AND east AND p_lat BETWEEN south AND north)
+SELECT view_id, layer,
+       CAST(least(greatest(floor((p_lon + 180) / 360 * n), 0), n - 1) AS INTEGER) AS tile_x,
+       CAST(least(greatest(floor((1 - ln(tan(radians(least(greatest(p_lat, -85.05112878), 85.05112878)))
+            + 1 / cos(radians(least(greatest(p_lat, -85.05112878), 85.05112878)))) / pi()) / 2 * n), 0), n - 1)
+            AS INTEGER) AS tile_y,
+       count(*) AS trip_count
+FROM m GROUP BY 1, 2, 3, 4
+"""
