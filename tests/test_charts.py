@@ -41,6 +41,15 @@ CASES = [
     (store_jobs.dropoff_clusters, geo.DROPOFF_CLUSTERS_SQL),
     (store_jobs.trip_flows, geo.TRIP_FLOWS_SQL),
     (store_jobs.map_view_heatmaps, geo.MAP_VIEW_HEATMAPS_SQL),
+    (store_jobs.map_view_clusters, geo.MAP_VIEW_CLUSTERS_SQL),
+    (store_jobs.recent_trip_flows, geo.RECENT_TRIP_FLOWS_SQL),
+    (store_jobs.recent_pickup_clusters, geo.RECENT_PICKUP_CLUSTERS_SQL),
+    (store_jobs.recent_dropoff_clusters, geo.RECENT_DROPOFF_CLUSTERS_SQL),
+    (store_jobs.parse_locations, geo.PARSE_LOCATIONS_SQL),
+    (store_jobs.format_duration, metrics.FORMAT_DURATION_SQL),
+    (store_jobs.pickup_hour, metrics.PICKUP_HOUR_SQL),
+    (store_jobs.training_projection, metrics.TRAINING_PROJECTION_SQL),
+    (store_jobs.parse_duration_clock, metrics.PARSE_DURATION_CLOCK_SQL),
 ]
 
 

@@ -255,19 +255,60 @@ FROM v WHERE (SELECT matches FROM c) > {max_points} GROUP BY 3, 4
 PICKUP_CLUSTERS_SQL = _cluster_sql("pickup")
 DROPOFF_CLUSTERS_SQL = _cluster_sql("dropoff")
 
-# Reference SQL of the flow layer: 100 busiest exact destinations, 500 busiest
-# precision-13 pickup tiles each.
-TRIP_FLOWS_SQL = f"""
+def _flows_sql(precision: int = 13, max_dests: int = 100, max_sources: int = 500) -> str:
+    n = 2 ** precision
+    return f"""
 WITH p AS (SELECT {_sql_points('pickup_location', 's')}, {_sql_points('dropoff_location', 'd')} FROM trip_data_full),
 v AS (SELECT * FROM p WHERE s_lon BETWEEN -180 AND 180 AND s_lat BETWEEN -90 AND 90
       AND d_lon BETWEEN -180 AND 180 AND d_lat BETWEEN -90 AND 90),
-dests AS (SELECT d_lon, d_lat FROM v GROUP BY 1, 2 ORDER BY count(*) DESC, d_lon, d_lat LIMIT 100),
-pairs AS (SELECT v.d_lon, v.d_lat, {_sql_tile_x('s_lon')} AS tile_x, {_sql_tile_y('s_lat')} AS tile_y,
+dests AS (SELECT d_lon, d_lat FROM v GROUP BY 1, 2 ORDER BY count(*) DESC, d_lon, d_lat LIMIT {max_dests}),
+pairs AS (SELECT v.d_lon, v.d_lat, {_sql_tile_x('s_lon', n)} AS tile_x, {_sql_tile_y('s_lat', n)} AS tile_y,
                  avg(s_lon) AS src_lon, avg(s_lat) AS src_lat, count(*) AS trip_count
           FROM v JOIN dests ON v.d_lon = dests.d_lon AND v.d_lat = dests.d_lat GROUP BY 1, 2, 3, 4),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY d_lon, d_lat ORDER BY trip_count DESC, tile_x, tile_y) AS r
            FROM pairs)
-SELECT d_lon AS dest_lon, d_lat AS dest_lat, tile_x, tile_y, src_lon, src_lat, trip_count FROM ranked WHERE r <= 500
+SELECT d_lon AS dest_lon, d_lat AS dest_lat, tile_x, tile_y, src_lon, src_lat, trip_count
+FROM ranked WHERE r <= {max_sources}
+"""
+
+
+# Reference SQL of the flow layer: 100 busiest exact destinations, 500 busiest
+# pickup tiles each; the dashboard's layer works at precision 14 on recent trips.
+TRIP_FLOWS_SQL = _flows_sql(13)
+RECENT_TRIP_FLOWS_SQL = recent_sql(_flows_sql(14))
+RECENT_PICKUP_CLUSTERS_SQL = recent_sql(_cluster_sql("pickup", precision=14))
+RECENT_DROPOFF_CLUSTERS_SQL = recent_sql(_cluster_sql("dropoff", precision=14))
+
+# Reference SQL of the per-view point-or-cluster layer.
+MAP_VIEW_CLUSTERS_SQL = f"""
+WITH p AS (SELECT id, {_sql_points('pickup_location', 'p')} FROM trip_data_full),
+v AS (SELECT * FROM p WHERE p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90),
+m AS (SELECT view_id, id, p_lon, p_lat, CAST(pow(2, CAST(ceil(zoom) AS INTEGER) + 2) AS BIGINT) AS n
+      FROM v JOIN map_views ON p_lon BETWEEN west AND east AND p_lat BETWEEN south AND north),
+c AS (SELECT view_id, count(*) AS matches FROM m GROUP BY 1)
+SELECT m.view_id, 'point' AS kind, id, CAST(NULL AS INTEGER) AS tile_x, CAST(NULL AS INTEGER) AS tile_y,
+       p_lon AS lon, p_lat AS lat, CAST(1 AS BIGINT) AS trip_count
+FROM m JOIN c ON m.view_id = c.view_id WHERE matches <= 10000
+UNION ALL
+SELECT m.view_id, 'cluster', NULL,
+       CAST(least(greatest(floor((p_lon + 180) / 360 * n), 0), n - 1) AS INTEGER) AS tx,
+       CAST(least(greatest(floor((1 - ln(tan(radians(least(greatest(p_lat, -85.05112878), 85.05112878)))
+            + 1 / cos(radians(least(greatest(p_lat, -85.05112878), 85.05112878)))) / pi()) / 2 * n), 0), n - 1)
+            AS INTEGER) AS ty,
+       avg(p_lon), avg(p_lat), count(*)
+FROM m JOIN c ON m.view_id = c.view_id WHERE matches > 10000 GROUP BY 1, 4, 5
+
+"""
+
+# Reference SQL of the parsed points of every stored trip.
+PARSE_LOCATIONS_SQL = f"""
+WITH p AS (SELECT id, {_sql_points('pickup_location', 'p')}, {_sql_points('dropoff_location', 'd')} FROM trip_data_full)
+SELECT id,
+       CASE WHEN p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90 THEN p_lon END AS pickup_lon,
+       CASE WHEN p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90 THEN p_lat END AS pickup_lat,
+       CASE WHEN d_lon BETWEEN -180 AND 180 AND d_lat BETWEEN -90 AND 90 THEN d_lon END AS dropoff_lon,
+       CASE WHEN d_lon BETWEEN -180 AND 180 AND d_lat BETWEEN -90 AND 90 THEN d_lat END AS dropoff_lat
+FROM p
 """
 
 # Reference SQL of the per-view heatmaps: precision ceil(zoom) + 2 per view.

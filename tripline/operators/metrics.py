@@ -137,3 +137,33 @@ ALL_INDEXES_DURATION_HISTOGRAM_SQL = DURATION_HISTOGRAM_SQL.replace(
     "FROM trip_data_full", f"FROM ({UNION_TRIP_INDEXES_SQL}) AS stores")
 
 RECENT_TRIPS_SQL = recent_sql("SELECT * FROM trip_data_full")
+
+
+# Reference SQL of the row-level duration and hour columns.
+FORMAT_DURATION_SQL = """
+SELECT id, trip_duration,
+       CAST(CAST(floor(trip_duration / 3600) AS BIGINT) AS VARCHAR) || ':'
+       || CAST(CAST(floor((trip_duration - 3600 * floor(trip_duration / 3600)) / 60) AS BIGINT) AS VARCHAR) || ':'
+       || CAST(CAST(trip_duration - 60 * floor(trip_duration / 60) AS BIGINT) AS VARCHAR) AS duration_formatted
+FROM trip_data_full
+"""
+
+PICKUP_HOUR_SQL = """
+SELECT id, pickup_datetime, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour FROM trip_data_full
+"""
+
+TRAINING_PROJECTION_SQL = """
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour_feature, trip_duration AS label FROM trip_data_full
+"""
+
+PARSE_DURATION_CLOCK_SQL = """
+SELECT id, duration_formatted,
+       CASE WHEN regexp_full_match(duration_formatted, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+             AND CAST(split_part(duration_formatted, ':', 1) AS INTEGER) <= 23
+             AND CAST(split_part(duration_formatted, ':', 2) AS INTEGER) <= 59
+             AND CAST(split_part(duration_formatted, ':', 3) AS INTEGER) <= 59
+            THEN CAST(3600 * CAST(split_part(duration_formatted, ':', 1) AS INTEGER)
+                      + 60 * CAST(split_part(duration_formatted, ':', 2) AS INTEGER)
+                      + CAST(split_part(duration_formatted, ':', 3) AS INTEGER) AS INTEGER) END AS duration_seconds
+FROM trip_duration_docs
+"""
