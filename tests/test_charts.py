@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.functions.wkt import POINT_PATTERN
-from tripline.operators import filters, geo, metrics, quality
-from tripline.plans import feed_jobs, store_jobs
+from tripline.operators import filters, geo, metrics, quality, transforms
+from tripline.plans import feed_jobs, raw_jobs, store_jobs
 
-TABLES = ["trip_data_full", "trip_duration_docs", "trip_data_archive", "map_views"]
+TABLES = ["trip_data_full", "trip_duration_docs", "trip_data_archive", "map_views", "raw_trips"]
 
 CASES = [
     (store_jobs.duration_histogram, metrics.DURATION_HISTOGRAM_SQL),
@@ -50,6 +50,12 @@ CASES = [
     (store_jobs.pickup_hour, metrics.PICKUP_HOUR_SQL),
     (store_jobs.training_projection, metrics.TRAINING_PROJECTION_SQL),
     (store_jobs.parse_duration_clock, metrics.PARSE_DURATION_CLOCK_SQL),
+    (store_jobs.sort_by_pickup, transforms.SORT_BY_PICKUP_SQL),
+    (store_jobs.conform_to_serving_schema, transforms.CONFORM_TO_SERVING_SCHEMA_SQL),
+    (raw_jobs.parse_pickup_time, raw_jobs.PARSE_PICKUP_TIME_SQL),
+    (raw_jobs.normalize_dates, raw_jobs.NORMALIZE_DATES_SQL),
+    (raw_jobs.round_duration, raw_jobs.ROUND_DURATION_SQL),
+    (raw_jobs.csv_round_trip, raw_jobs.CSV_ROUND_TRIP_SQL),
 ]
 
 
