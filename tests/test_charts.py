@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.functions.wkt import POINT_PATTERN
+from tripline.sources import messages
 from tripline.operators import filters, geo, metrics, quality, transforms
 from tripline.plans import feed_jobs, raw_jobs, store_jobs
 
-TABLES = ["trip_data_full", "trip_duration_docs", "trip_data_archive", "map_views", "raw_trips"]
+TABLES = ["trip_data_full", "trip_duration_docs", "trip_data_archive", "map_views", "raw_trips", "trip_msg"]
 
 CASES = [
     (store_jobs.duration_histogram, metrics.DURATION_HISTOGRAM_SQL),
@@ -56,6 +57,11 @@ CASES = [
     (raw_jobs.normalize_dates, raw_jobs.NORMALIZE_DATES_SQL),
     (raw_jobs.round_duration, raw_jobs.ROUND_DURATION_SQL),
     (raw_jobs.csv_round_trip, raw_jobs.CSV_ROUND_TRIP_SQL),
+    (feed_jobs.decode_messages, messages.DECODE_MESSAGES_SQL),
+    (feed_jobs.quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
+    (feed_jobs.duration_view, messages.DURATION_VIEW_SQL),
+    (feed_jobs.feed_duration_histogram, messages.FEED_DURATION_HISTOGRAM_SQL),
+    (feed_jobs.feed_hourly_avg_duration, messages.FEED_HOURLY_AVG_DURATION_SQL),
 ]
 
 

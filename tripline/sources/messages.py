@@ -134,3 +134,63 @@ def topic_from_files(spark: SparkSession, path: str, max_files_per_trigger=None)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def _decode_sql() -> str:
+    """Reference SQL (DuckDB) parsing every message of a table named trip_msg."""
+    ws = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
+    conv, bad = [], []
+    for f in schemas.MESSAGE_FIELDS:
+        raw = f"r_{f}"
+        if f in schemas.INT_FIELDS:
+            c = (f"CASE WHEN regexp_full_match({raw}, '\\s*[+-]?[0-9]+\\s*') "
+                 f"THEN TRY_CAST({ws.format(raw)} AS INTEGER) END")
+        elif f in schemas.DOUBLE_FIELDS:
+            c = (f"CASE WHEN regexp_full_match({raw}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+                 f"THEN TRY_CAST({ws.format(raw)} AS DOUBLE) END")
+        elif f in schemas.TIME_FIELDS:
+            c = (f"CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                 f"THEN try_strptime({raw}, '%Y-%m-%d %H:%M:%S') END")
+        else:
+            c = raw
+        conv.append(f"{c} AS {f}")
+        if f not in schemas.TEXT_FIELDS:
+            bad.append(f"WHEN {raw} IS NOT NULL AND {c} IS NULL THEN 'bad {f}'")
+    extract = ", ".join(f"CASE WHEN is_object THEN json_extract_string(payload, '$.{f}') END AS r_{f}"
+                        for f in schemas.MESSAGE_FIELDS)
+    return f"""
+WITH m AS (SELECT feed_partition, feed_offset, payload,
+                  coalesce(json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT',
+                           false) AS is_object
+           FROM trip_msg),
+r AS (SELECT *, {extract} FROM m)
+SELECT feed_partition, feed_offset, payload, {", ".join(conv)},
+       CASE WHEN payload IS NULL THEN 'null payload' WHEN NOT is_object THEN 'not a JSON object'
+            {" ".join(bad)} END AS reject_reason
+FROM r
+"""
+
+
+# Reference SQL over a table named trip_msg: every message parsed, the accepted
+# ones, the quarantined ones, and charts built on the accepted ones.
+PARSED_MESSAGES_SQL = _decode_sql()
+DECODE_MESSAGES_SQL = (f"SELECT feed_partition, feed_offset, {', '.join(schemas.MESSAGE_FIELDS)} "
+                       f"FROM ({PARSED_MESSAGES_SQL}) WHERE reject_reason IS NULL")
+QUARANTINE_BAD_MESSAGES_SQL = (f"SELECT feed_partition, feed_offset, payload, reject_reason "
+                               f"FROM ({PARSED_MESSAGES_SQL}) WHERE reject_reason IS NOT NULL")
+DURATION_VIEW_SQL = f"""
+SELECT feed_partition, feed_offset, create_time, id,
+       CAST(CAST(floor(trip_duration / 3600) AS BIGINT) AS VARCHAR) || ':'
+       || CAST(CAST(floor((trip_duration - 3600 * floor(trip_duration / 3600)) / 60) AS BIGINT) AS VARCHAR) || ':'
+       || CAST(CAST(trip_duration - 60 * floor(trip_duration / 60) AS BIGINT) AS VARCHAR) AS duration_formatted
+FROM ({DECODE_MESSAGES_SQL})
+"""
+FEED_DURATION_HISTOGRAM_SQL = f"""
+SELECT CAST(floor(trip_duration / 60) * 60 AS BIGINT) AS bucket, count(*) AS trip_count
+FROM ({DECODE_MESSAGES_SQL}) WHERE trip_duration IS NOT NULL GROUP BY 1
+"""
+FEED_HOURLY_AVG_DURATION_SQL = f"""
+SELECT date_trunc('hour', pickup_datetime) AS pickup_hour, CAST(avg(trip_duration) AS DOUBLE) AS avg_duration,
+       count(*) AS trip_count
+FROM ({DECODE_MESSAGES_SQL}) WHERE pickup_datetime IS NOT NULL GROUP BY 1
+"""
