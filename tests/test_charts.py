@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.functions.wkt import POINT_PATTERN
-from tripline.sources import messages
-from tripline.operators import filters, geo, metrics, quality, transforms
-from tripline.plans import feed_jobs, raw_jobs, store_jobs
+from tripline.sources import messages, serving
+from tripline.streaming import live
+from tripline.operators import filters, geo, metrics, model, quality, transforms
+from tripline.plans import feed_jobs, model_jobs, raw_jobs, store_jobs, stream_jobs
 
 TABLES = ["trip_data_full", "trip_duration_docs", "trip_data_archive", "map_views", "raw_trips", "trip_msg"]
 
@@ -62,6 +63,16 @@ CASES = [
     (feed_jobs.duration_view, messages.DURATION_VIEW_SQL),
     (feed_jobs.feed_duration_histogram, messages.FEED_DURATION_HISTOGRAM_SQL),
     (feed_jobs.feed_hourly_avg_duration, messages.FEED_HOURLY_AVG_DURATION_SQL),
+    (stream_jobs.stream_duration_ingest, messages.STREAM_DURATION_INGEST_SQL),
+    (stream_jobs.stream_fanout_sinks, messages.STREAM_FANOUT_SINKS_SQL),
+    (stream_jobs.stream_hourly_avg_duration, metrics.HOURLY_AVG_DURATION_SQL),
+    (stream_jobs.live_duration_histogram, live.LIVE_DURATION_HISTOGRAM_SQL),
+    (stream_jobs.live_passenger_distribution, live.LIVE_PASSENGER_DISTRIBUTION_SQL),
+    (stream_jobs.live_vendor_counts, live.LIVE_VENDOR_COUNTS_SQL),
+    (stream_jobs.live_pickup_heatmap, live.LIVE_PICKUP_HEATMAP_SQL),
+    (stream_jobs.live_dropoff_heatmap, live.LIVE_DROPOFF_HEATMAP_SQL),
+    (store_jobs.load_serving_tables, serving.LOAD_SERVING_TABLES_SQL),
+    (model_jobs.assemble_features, model.ASSEMBLE_FEATURES_SQL),
 ]
 
 

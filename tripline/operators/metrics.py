@@ -96,14 +96,14 @@ FROM trip_data_full WHERE trip_duration >= 0 AND trip_duration < 86400 GROUP BY
 """
 
 DURATION_MINUTE_HISTOGRAM_SQL = """
-SELECT CAST(60 * CAST(split_part(duration_formatted, ':', 1) AS INTEGER)
-            + CAST(split_part(duration_formatted, ':', 2) AS INTEGER) AS INTEGER) AS duration_minute,
+SELECT CAST(60 * TRY_CAST(split_part(duration_formatted, ':', 1) AS INTEGER)
+            + TRY_CAST(split_part(duration_formatted, ':', 2) AS INTEGER) AS INTEGER) AS duration_minute,
        count(*) AS trip_count
 FROM trip_duration_docs
 WHERE regexp_full_match(duration_formatted, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
-  AND CAST(split_part(duration_formatted, ':', 1) AS INTEGER) <= 23
-  AND CAST(split_part(duration_formatted, ':', 2) AS INTEGER) <= 59
-  AND CAST(split_part(duration_formatted, ':', 3) AS INTEGER) <= 59
+  AND TRY_CAST(split_part(duration_formatted, ':', 1) AS INTEGER) <= 23
+  AND TRY_CAST(split_part(duration_formatted, ':', 2) AS INTEGER) <= 59
+  AND TRY_CAST(split_part(duration_formatted, ':', 3) AS INTEGER) <= 59
 GROUP BY 1
 """
 
@@ -159,11 +159,11 @@ SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour_feature, trip_duration AS
 PARSE_DURATION_CLOCK_SQL = """
 SELECT id, duration_formatted,
        CASE WHEN regexp_full_match(duration_formatted, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
-             AND CAST(split_part(duration_formatted, ':', 1) AS INTEGER) <= 23
-             AND CAST(split_part(duration_formatted, ':', 2) AS INTEGER) <= 59
-             AND CAST(split_part(duration_formatted, ':', 3) AS INTEGER) <= 59
-            THEN CAST(3600 * CAST(split_part(duration_formatted, ':', 1) AS INTEGER)
-                      + 60 * CAST(split_part(duration_formatted, ':', 2) AS INTEGER)
-                      + CAST(split_part(duration_formatted, ':', 3) AS INTEGER) AS INTEGER) END AS duration_seconds
+             AND TRY_CAST(split_part(duration_formatted, ':', 1) AS INTEGER) <= 23
+             AND TRY_CAST(split_part(duration_formatted, ':', 2) AS INTEGER) <= 59
+             AND TRY_CAST(split_part(duration_formatted, ':', 3) AS INTEGER) <= 59
+            THEN CAST(3600 * TRY_CAST(split_part(duration_formatted, ':', 1) AS INTEGER)
+                      + 60 * TRY_CAST(split_part(duration_formatted, ':', 2) AS INTEGER)
+                      + TRY_CAST(split_part(duration_formatted, ':', 3) AS INTEGER) AS INTEGER) END AS duration_seconds
 FROM trip_duration_docs
 """

@@ -63,3 +63,11 @@ def score_trips(model: PipelineModel, trips: DataFrame, threshold: int = DEFAULT
     p = vector_to_array("probability")[1]
     return scored.select("hour_feature", "label", p.alias("probability"),
                          (p > F.lit(0.5)).cast("int").alias("prediction"))
+
+
+# Reference SQL of the assembled training rows, over a table named trip_data_full.
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT [CAST(hour(pickup_datetime) AS DOUBLE)] AS features,
+       CAST(trip_duration > {DEFAULT_THRESHOLD} AS INTEGER) AS label
+FROM trip_data_full WHERE pickup_datetime IS NOT NULL AND trip_duration IS NOT NULL
+"""

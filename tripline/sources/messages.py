@@ -194,3 +194,6 @@ SELECT date_trunc('hour', pickup_datetime) AS pickup_hour, CAST(avg(trip_duratio
        count(*) AS trip_count
 FROM ({DECODE_MESSAGES_SQL}) WHERE pickup_datetime IS NOT NULL GROUP BY 1
 """
+STREAM_DURATION_INGEST_SQL = f"SELECT create_time, id, duration_formatted FROM ({DURATION_VIEW_SQL})"
+STREAM_FANOUT_SINKS_SQL = (f"SELECT 'trip_data_full' AS sink, count(*) AS row_count FROM ({DECODE_MESSAGES_SQL}) "
+                           f"UNION ALL SELECT 'trip_duration', count(*) FROM ({DECODE_MESSAGES_SQL})")

@@ -122,3 +122,25 @@ def upsert_trip_store(spark: SparkSession, updates: DataFrame, table: str, locat
         _overwrite_partitions(spark, merged.hint("rebalance", "id_bucket"), table)
         spark.catalog.refreshTable(table)
     return spark.table(table).select(*schemas.TRIP_STORE_COLUMNS)
+
+
+def _load_counts_sql() -> str:
+    from tripline.operators.transforms import CONFORM_TO_SERVING_SCHEMA_SQL
+
+    clock = ("regexp_full_match(duration_formatted, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}') "
+             "AND TRY_CAST(split_part(duration_formatted, ':', 1) AS INTEGER) <= 23 "
+             "AND TRY_CAST(split_part(duration_formatted, ':', 2) AS INTEGER) <= 59 "
+             "AND TRY_CAST(split_part(duration_formatted, ':', 3) AS INTEGER) <= 59")
+    return f"""
+SELECT 'trip_data_full' AS target, count(*) FILTER (WHERE accepted) AS accepted_rows,
+       count(*) FILTER (WHERE NOT accepted) AS rejected_rows
+FROM ({CONFORM_TO_SERVING_SCHEMA_SQL})
+UNION ALL
+SELECT 'trip_duration', count(*) FILTER (WHERE duration_formatted IS NULL OR {clock}),
+       count(*) FILTER (WHERE duration_formatted IS NOT NULL AND NOT ({clock}))
+FROM trip_duration_docs
+"""
+
+
+# Reference SQL of one load's counts over tables trip_data_full and trip_duration_docs.
+LOAD_SERVING_TABLES_SQL = _load_counts_sql()

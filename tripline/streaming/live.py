@@ -209,3 +209,35 @@ def read_hourly_avg_duration(spark: SparkSession, out_dir: str) -> DataFrame:
     return (updates.groupBy("pickup_hour").agg(latest.alias("v"))
             .select("pickup_hour", F.try_divide(F.col("v.duration_sum"), F.col("v.duration_n")).cast("double").alias("avg_duration"),
                     F.col("v.trip_count").alias("trip_count")))
+
+
+def _live_sql(keys_select: str, where: str, group: str) -> str:
+    """Reference SQL (DuckDB) of a live panel: every row in its 60 trailing windows."""
+    return f"""
+WITH r AS (SELECT *, epoch_us(create_time) AS us FROM trip_data_full WHERE create_time IS NOT NULL AND {where}),
+w AS (SELECT *, make_timestamp(us - ((us % 2000000) + 2000000) % 2000000 - k * 2000000) AS window_start
+      FROM r CROSS JOIN range(0, 60) AS t(k))
+SELECT window_start, window_start + INTERVAL 120 SECOND AS window_end, {keys_select}, count(*) AS trip_count
+FROM w GROUP BY window_start, {group}
+"""
+
+
+def _live_tile_sql(which: str) -> str:
+    from tripline.operators.geo import _SQL_POINT, _sql_tile_x, _sql_tile_y
+
+    lon = f"TRY_CAST(regexp_extract({which}_location, '{_SQL_POINT}', 1) AS DOUBLE)"
+    lat = f"TRY_CAST(regexp_extract({which}_location, '{_SQL_POINT}', 2) AS DOUBLE)"
+    return _live_sql(f"{_sql_tile_x(lon)} AS tile_x, {_sql_tile_y(lat)} AS tile_y",
+                     f"{lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -90 AND 90", "tile_x, tile_y")
+
+
+# Reference SQL of the live panels' final results, over a table named trip_data_full.
+LIVE_DURATION_HISTOGRAM_SQL = _live_sql("CAST(floor(trip_duration / 60) * 60 AS BIGINT) AS bucket",
+                                        "trip_duration IS NOT NULL", "bucket")
+LIVE_VENDOR_COUNTS_SQL = _live_sql("vendor_id", "vendor_id IS NOT NULL", "vendor_id")
+LIVE_PASSENGER_DISTRIBUTION_SQL = f"""
+SELECT *, CAST(trip_count AS DOUBLE) / sum(trip_count) OVER (PARTITION BY window_start) AS share
+FROM ({_live_sql("passenger_count", "passenger_count IS NOT NULL", "passenger_count")})
+"""
+LIVE_PICKUP_HEATMAP_SQL = _live_tile_sql("pickup")
+LIVE_DROPOFF_HEATMAP_SQL = _live_tile_sql("dropoff")
