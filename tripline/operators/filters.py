@@ -14,7 +14,16 @@ SAVED_VIEW_BOX = (-74.38576, 40.56419, -73.59238, 40.83272)
 
 
 def latest_arrival(trips: DataFrame, column: str = "create_time"):
-    """The latest arrival time in the table (one small aggregate), or None."""
+    """The latest arrival time in the table (one small aggregate), or None.
+
+    On a store partitioned by arrival date the latest arrival lies in the
+    latest date, so only that day's partition is read for it.
+    """
+    if column == "create_time" and "arrival_date" in trips.columns:
+        day = trips.agg(F.max("arrival_date")).first()[0]
+        if day is None:
+            return None
+        trips = trips.where(F.col("arrival_date") == F.lit(day))
     return trips.agg(F.max(column)).first()[0]
 
 
