@@ -243,3 +243,19 @@ def test_catalog_pattern_union_equals_file_glob(spark, odd_dir):
     by_glob = read_stores_matching(spark, odd_dir, "trip_data_*")
     assert by_catalog.columns == by_glob.columns == schemas.TRIP_STORE_COLUMNS
     assert sorted(map(tuple, by_catalog.collect()), key=repr) == sorted(map(tuple, by_glob.collect()), key=repr)
+
+
+def test_view_join_without_broadcast_gives_the_same_layers(spark, odd_dir, monkeypatch):
+    trips = spark.read.schema(schemas.TRIP_STORE).parquet(f"{odd_dir}/trip_data_full.parquet")
+    views = spark.read.schema(schemas.MAP_VIEWS).parquet(f"{odd_dir}/map_views.parquet")
+    with_broadcast = sorted(map(tuple, geo.view_heatmaps(trips, views).collect()))
+    monkeypatch.setattr(geo, "BROADCAST_ROW_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = geo.view_heatmaps(trips, views)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(tuple, shuffled.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert rows == with_broadcast
