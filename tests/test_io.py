@@ -164,3 +164,15 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch, sf001):
     assert after_df.count() == expected_ids
     new_id = newer.first().id
     assert after_df.where(F.col("id") == new_id).first().trip_duration == 123456
+
+
+def test_upsert_keeps_the_tables_bucket_count(spark, scratch):
+    t = dt.datetime(2026, 3, 2)
+    first = spark.createDataFrame([(t, f"id{i}", 1, None, None, 1, None, None, "N", i) for i in range(50)],
+                                  schemas.TRIP_STORE)
+    table, loc = "upsert_bucket_count_test", f"{scratch}/by_id"
+    serving.upsert_trip_store(spark, first, table, loc, buckets=8)
+    newer = first.withColumn("create_time", F.lit(t + dt.timedelta(hours=1))).withColumn("trip_duration", F.lit(-1))
+    out = serving.upsert_trip_store(spark, newer, table, loc, buckets=64)
+    assert out.count() == 50 and out.where("trip_duration = -1").count() == 50
+    assert spark.table(table).select("id_bucket").distinct().count() <= 8

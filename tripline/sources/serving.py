@@ -90,6 +90,14 @@ def _overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> Non
         spark.conf.set(key, previous)
 
 
+_BUCKETS_PROPERTY = "id_hash_buckets"
+
+
+def _table_buckets(spark: SparkSession, table: str) -> int:
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return int(props[_BUCKETS_PROPERTY])
+
+
 # Number of id-hash buckets of the merge target.  A merge rewrites only the
 # buckets its incoming rows fall into.
 ID_BUCKETS = 256
@@ -109,7 +117,11 @@ def upsert_trip_store(spark: SparkSession, updates: DataFrame, table: str, locat
     """
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TRIP_STORE.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, id_bucket int) USING parquet "
-              f"PARTITIONED BY (id_bucket) LOCATION '{location}'")
+              f"PARTITIONED BY (id_bucket) LOCATION '{location}' "
+              f"TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{int(buckets)}')")
+    # The table's own bucket count wins: hashing with another count would put
+    # an id in a second bucket and keep two versions of it.
+    buckets = _table_buckets(spark, table)
     bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
     incoming = updates.where(F.col("id").isNotNull()).select(*schemas.TRIP_STORE_COLUMNS)
     touched = [r[0] for r in incoming.select(bucket.alias("b")).distinct().collect()]
