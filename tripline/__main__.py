@@ -76,7 +76,7 @@ def main(argv=None, spark: SparkSession = None):
     spark = spark or SparkSession.builder.appName(f"tripline-{args.command}").getOrCreate()
     use_utc(spark)
     if args.command == "job":
-        batch_jobs()[args.name](spark, args.data_dir).write.mode("overwrite").parquet(args.out_dir)
+        batch_jobs()[args.name](spark, args.data_dir).write.parquet(args.out_dir)
         return None
     if args.command == "prepare":
         raw_jobs.prepare_trip_file(spark, args.raw_csv, args.out_dir)

@@ -14,7 +14,7 @@ def _fit_and_save(spark, trips):
     """Fit the model and save it for later scoring; returns the fitted model."""
     path = run_dir(spark, "duration_model")
     fitted = model.fit_duration_model(trips)
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     return fitted
 
 
@@ -29,7 +29,7 @@ def score_trips(spark, data_dir):
     trips = _store(spark, data_dir)
     fitted = _fit_and_save(spark, trips)
     out = run_dir(spark, "scored_trips")
-    model.score_trips(fitted, trips).write.mode("overwrite").parquet(out)
+    model.score_trips(fitted, trips).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -40,5 +40,5 @@ def train_duration_classifier(spark, data_dir):
     trips = spark.table("trip_data_full")
     fitted = _fit_and_save(spark, trips)
     out = run_dir(spark, "trip_predictions")
-    model.score_trips(fitted, trips).write.mode("overwrite").parquet(out)
+    model.score_trips(fitted, trips).write.parquet(out)
     return spark.read.parquet(out)

@@ -31,8 +31,11 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write header CSV part files (no index column, no single-file funnel)."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write header CSV part files (no index column, no single-file funnel).
+
+    An existing `path` is an error unless the caller passes another `mode`.
+    """
     (df.write.mode(mode).options(**_COMMON)
      .option("emptyValue", '""').option("quoteAll", "false").csv(path))
 

@@ -23,8 +23,8 @@ def duration_documents(trips: DataFrame) -> DataFrame:
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write documents as JSON lines (one document per line), many part files."""
-    docs.select("document").write.mode("overwrite").text(path)
+    """Write documents as JSON lines (one document per line) into a new folder."""
+    docs.select("document").write.text(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -109,8 +109,8 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = "
 
 
 def publish_to_files(messages: DataFrame, path: str) -> None:
-    """Offline publishing: the messages as text files, one message per line."""
-    messages.select("value").write.mode("overwrite").text(path)
+    """Offline publishing: the messages as text files, one message per line (new folder)."""
+    messages.select("value").write.text(path)
 
 
 def topic_from_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = "trip_msg",
