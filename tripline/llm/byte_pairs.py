@@ -29,9 +29,29 @@ from tripline.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-CACHED_PIECES = 400_000
-CACHED_PAIRS = 400_000
-CACHED_PIECE_CHARS = 40
+# Bounds on what a Python worker remembers, about 200 bytes an entry.
+CACHED_PIECES = 600_000
+CACHED_PAIRS = 600_000
+LONGEST_KEY = 64
+
+
+class Memo(dict):
+    """Results of a function by its argument, computed on first use and emptied when full.
+
+    Arguments longer than LONGEST_KEY are computed each time.
+    """
+
+    def __init__(self, compute, most: int):
+        super().__init__()
+        self.compute, self.most = compute, most
+
+    def __missing__(self, key):
+        result = self.compute(key)
+        if len(key) <= LONGEST_KEY:
+            if len(self) >= self.most:
+                self.clear()
+            self[key] = result
+        return result
 
 
 class BytePairEncoder:
@@ -43,21 +63,23 @@ class BytePairEncoder:
         self.tokens = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.tokens.add_word(token.decode("latin-1"), rank)
-        self.longest = max(map(len, ranks))
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self.longest_size = max(map(len, ranks))
+        self.longest = Memo(self.longest_token, CACHED_PAIRS)
+        self.fitting_tokens = Memo(lambda pair: self.fitting(*pair), CACHED_PAIRS)
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.options: dict[tuple[int, str], list[tuple[int, int]]] = {}
 
-    def fitting(self, before: int, ahead: str) -> list[tuple[int, int]]:
-        """Tokens that `ahead` (bytes as Latin-1) starts with and that fit `before`, longest first.
+    def longest_token(self, ahead: str) -> int:
+        """The longest token that `ahead` (bytes as Latin-1) starts with."""
+        while ahead not in self.tokens:
+            ahead = ahead[:-1]
+        return self.tokens.get(ahead)
 
-        Each comes with its length.  `before` is -1 at the start of a piece.
-        """
-        if len(self.options) >= CACHED_PAIRS:
-            self.options.clear()
-        starts = [self.tokens.get(ahead[:n], None) for n in range(len(ahead), 0, -1)]
-        found = [(t, len(self.token_bytes[t])) for t in starts if t is not None and self.fits(before, t)]
-        self.options[before, ahead] = found
-        return found
+    def fitting(self, before: int, longest: int) -> tuple[int, ...]:
+        """`longest` and the shorter tokens it starts with, if they fit `before`, longest first."""
+        token = self.token_bytes[longest]
+        starts = [self.ranks.get(token[:n]) for n in range(len(token), 0, -1)]
+        return tuple(t for t in starts if t is not None and self.fits(before, t))
 
     def split_token(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes `token`; None if merging never makes it."""
@@ -99,49 +121,34 @@ class BytePairEncoder:
             return [self.ranks[piece]]
         text, size = piece.decode("latin-1"), len(piece)
         path, at, dead, before = [], 0, bytearray(size + 1), -1
-        match, options = self.tokens.longest_prefix, self.options
+        reach, longest, fitting, sizes = self.tokens.longest_prefix, self.longest, self.fitting_tokens, self.sizes
         while at < size:
-            ahead = text[at:at + self.longest]
-            ahead = ahead[:match(ahead)]
-            fitting = options.get((before, ahead))
-            if fitting is None:
-                fitting = self.fitting(before, ahead)
-            for token, length in fitting:
-                if not dead[at + length]:
+            ahead = text[at:at + self.longest_size]
+            for token in fitting[before, longest[ahead[:reach(ahead)]]]:
+                to = at + sizes[token]
+                if not dead[to]:
                     path.append(token)
-                    at += length
+                    at, before = to, token
                     break
             else:
                 dead[at] = 1
-                at -= len(self.token_bytes[path.pop()])
-            before = path[-1] if path else -1
+                at -= sizes[path.pop()]
+                before = path[-1] if path else -1
         return path
 
 
-class PackedPieces(dict):
-    """Piece of text -> its packed token ids, encoded on first use."""
-
-    def __init__(self, encoder: BytePairEncoder):
-        super().__init__()
-        self.encoder = encoder
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encoder.encode_piece(piece.encode("utf-8"))
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= CACHED_PIECE_CHARS:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-
 class Tokenizer:
     """Whole texts to packed token ids and back."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
-        self.pieces = PackedPieces(BytePairEncoder(ranks))
-        self.token_bytes = self.pieces.encoder.token_bytes
+        self.encoder = BytePairEncoder(ranks)
+        self.token_bytes = self.encoder.token_bytes
+        self.pieces = Memo(self.pack_piece, CACHED_PIECES)
+
+    def pack_piece(self, piece: str) -> bytes:
+        ids = self.encoder.encode_piece(piece.encode("utf-8"))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))

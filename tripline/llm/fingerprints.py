@@ -1,6 +1,6 @@
-"""Hashes of any ranges of a text, all from one pass over its bytes.
+"""Hashes of any ranges of a text, all from one pass over its characters.
 
-A prefix sum of byte codes times powers of an odd base gives the hash of a range
+A prefix sum of character codes times powers of an odd base gives the hash of a range
 in constant time, so thousands of overlapping shingles, segments or sentence runs
 cost a few array operations.  Equal ranges have equal 64-bit hashes wherever they
 stand; different ones collide with a chance of about 2^-64 a pair.
@@ -18,7 +18,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+def mix_codes(values: np.ndarray) -> np.ndarray:
+    """Hashes of characters or bytes given by their numbers."""
+    return mix((values.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
 
 
 class _Powers:
@@ -36,16 +38,17 @@ class _Powers:
 
 
 _powers = _Powers()
+_BYTE_CODES = mix_codes(np.arange(256))
 
 
 class RangeHashes:
-    """Hashes of byte ranges of `data`."""
+    """Hashes of ranges of a text, given as bytes or as an array of character numbers."""
 
-    def __init__(self, data: bytes):
-        size = len(data)
-        _powers.reach(size + 1)
-        self.sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(BYTE_CODES[np.frombuffer(data, np.uint8)] * _powers.up[:size], out=self.sums[1:])
+    def __init__(self, text: bytes | np.ndarray):
+        codes = _BYTE_CODES[np.frombuffer(text, np.uint8)] if isinstance(text, bytes) else mix_codes(text)
+        _powers.reach(len(codes) + 1)
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * _powers.up[:len(codes)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One unsigned 64-bit hash for each range [start, end)."""
