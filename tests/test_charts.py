@@ -135,7 +135,7 @@ def test_recent_filter_reaches_the_scan(spark, sf001):
 
 
 def _points(pdf, column):
-    ext = pdf[column].str.extract(POINT_PATTERN.replace("(?i:POINT)", "(?i)POINT").replace("^(?i)", "(?i)^"))
+    ext = pdf[column].str.extract(POINT_PATTERN.replace(r"\z", r"\Z").replace("(?i:POINT)", "(?i)POINT").replace("^(?i)", "(?i)^"))
     lon = pd.to_numeric(ext[0], errors="coerce")
     lat = pd.to_numeric(ext[1], errors="coerce")
     ok = lon.between(-180, 180) & lat.between(-90, 90)

@@ -22,6 +22,9 @@ def test_ingest_once_from_topic_files(spark, odd_dir, scratch):
     topic.repartition(2).write.parquet(f"{scratch}/topic")
     main(["ingest", "--topic-dir", f"{scratch}/topic", "--out", f"{scratch}/stores",
           "--checkpoint", f"{scratch}/ckpt"], spark=spark)
-    trips = ingest.read_sink(spark, f"{scratch}/stores/{ingest.TRIP_SINK}", ingest.TRIP_SINK)
-    durations = ingest.read_sink(spark, f"{scratch}/stores/{ingest.DURATION_SINK}", ingest.DURATION_SINK)
+    trips = ingest.read_sink(spark, f"{scratch}/stores/trip_data_full.parquet", ingest.TRIP_SINK)
+    durations = ingest.read_sink(spark, f"{scratch}/stores/trip_duration_docs.parquet", ingest.DURATION_SINK)
     assert trips.count() == durations.count() == messages.decode_messages(topic).count()
+    # The charts read what the ingest wrote.
+    main(["job", "recent_duration_histogram", f"{scratch}/stores", f"{scratch}/chart"], spark=spark)
+    assert spark.read.parquet(f"{scratch}/chart").count() > 0

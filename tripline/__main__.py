@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from tripline import schemas
 from tripline.plans import dashboard, feed_jobs, model_jobs, raw_jobs, store_jobs, stream_jobs
 from tripline.sources import messages
+from tripline.sources.tables import table_path
 from tripline.session import use_utc
 from tripline.streaming import ingest, live
 
@@ -59,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--checkpoint", required=True)
     ing.add_argument("--sinks", default=",".join([ingest.TRIP_SINK, ingest.DURATION_SINK, ingest.QUARANTINE_SINK]))
     ing.add_argument("--every")
+    ing.add_argument("--starting-offsets", default="latest")
+    ing.add_argument("--panels", help="folder for live panel counts of the ingested trips")
     pan = sub.add_parser("live-panels")
     pan.add_argument("--store-dir", required=True)
     pan.add_argument("--out", required=True)
@@ -82,10 +85,10 @@ def main(argv=None, spark: SparkSession = None):
         raw_jobs.prepare_trip_file(spark, args.raw_csv, args.out_dir)
         return None
     if args.command == "ingest":
-        topic = (messages.topic_from_kafka(spark, args.kafka, args.topic) if args.kafka
+        topic = (messages.topic_from_kafka(spark, args.kafka, args.topic, args.starting_offsets) if args.kafka
                  else messages.topic_from_files(spark, args.topic_dir))
-        sinks = {name: f"{args.out}/{name}" for name in args.sinks.split(",")}
-        query = ingest.start_ingest(topic, sinks, args.checkpoint, trigger=_trigger(args.every))
+        sinks = {name: table_path(args.out, ingest.SINK_TABLES[name]) for name in args.sinks.split(",")}
+        query = ingest.start_ingest(topic, sinks, args.checkpoint, trigger=_trigger(args.every), panels_dir=args.panels)
     else:
         stream = spark.readStream.schema(schemas.TRIP_STORE).parquet(args.store_dir)
         query = live.start_live_panels(stream, args.out, args.checkpoint, trigger=_trigger(args.every))

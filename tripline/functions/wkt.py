@@ -8,7 +8,7 @@ from tripline.functions.text import double_text
 _NUMBER = r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 # `POINT`, optional spaces, `(`, optional spaces, longitude, one or more
 # spaces, latitude, optional spaces, `)`; `POINT` in any letter case.
-POINT_PATTERN = r"^(?i:POINT) *\( *" + _NUMBER + " +" + _NUMBER + r" *\)$"
+POINT_PATTERN = r"^(?i:POINT) *\( *" + _NUMBER + " +" + _NUMBER + r" *\)\z"
 
 
 def wkt_point(lon: Column, lat: Column) -> Column:

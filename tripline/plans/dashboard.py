@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import filters, geo, metrics
-from tripline.session import use_utc
+from tripline.session import shared_dir, use_utc
 from tripline.sources.tables import read_stores_matching
 
 # Grid precision of each panel: ceil(zoom) + 2 for the saved zooms.
@@ -47,6 +47,7 @@ def _union(frames) -> DataFrame:
 
 def recent_slice(spark: SparkSession, data_dir: str, span) -> DataFrame:
     use_utc(spark)
+    shared_dir(spark)  # sets a checkpoint folder where there is none
     stores = read_stores_matching(spark, data_dir, "trip_data_*")
     return filters.recent_trips(stores, span=span).checkpoint(eager=True)
 

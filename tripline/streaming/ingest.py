@@ -12,16 +12,23 @@ dropped for lateness and replays are kept, as the stores are append-only.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripline import schemas
 from tripline.operators.transforms import duration_view, enrich_trips
 from tripline.sources.messages import parse_messages
+from tripline.streaming.live import write_panels
 
 TRIP_SINK = "trip_data_full"
 DURATION_SINK = "trip_duration"
 QUARANTINE_SINK = "quarantine"
 
 
+# The tables that the sinks are for the batch jobs.
+SINK_TABLES = {TRIP_SINK: "trip_data_full", DURATION_SINK: "trip_duration_docs", QUARANTINE_SINK: "quarantine"}
+QUARANTINE = "feed_partition int, feed_offset long, payload string, reject_reason string"
+
+
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch into its own partitions, replacing them if the batch re-runs.
 
@@ -36,12 +43,13 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
-def batch_writer(sinks: dict, on_written=None):
+def batch_writer(sinks: dict, on_written=None, panels_dir: str | None = None):
     """The foreachBatch function writing one micro-batch to the named sinks.
 
     `sinks` maps sink names (TRIP_SINK, DURATION_SINK, QUARANTINE_SINK) to
     folders.  `on_written(sink, batch_id)` is called after each sink's write,
-    for progress reporting.
+    for progress reporting.  With `panels_dir` the batch's live panel counts are
+    written there under the same batch id, so a retry replaces them too.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         # Microsecond timestamps carry min/max statistics, so arrival-time
@@ -61,34 +69,49 @@ def batch_writer(sinks: dict, on_written=None):
                 _write_partition(outputs[name](), path, batch_id)
                 if on_written is not None:
                     on_written(name, batch_id)
+            if panels_dir:
+                write_panels(enrich_trips(accepted), batch_id, panels_dir)
         finally:
             parsed.unpersist()
     return write
 
 
-def start_ingest(topic_stream: DataFrame, sinks: dict, checkpoint: str, trigger=None, on_written=None):
+def start_ingest(topic_stream: DataFrame, sinks: dict, checkpoint: str, trigger=None, on_written=None,
+                 panels_dir: str | None = None):
     """Start the ingest query; `trigger` defaults to continuous micro-batches.
 
+    The stores exist from the start, so they can be read before any message is accepted.
+
     `trigger={"availableNow": True}` processes what is there and stops.
     """
-    writer = (topic_stream.writeStream.foreachBatch(batch_writer(sinks, on_written))
+    for name, path in sinks.items():
+        empty = topic_stream.sparkSession.createDataFrame([], _sink_schema(name))
+        empty.write.mode("append").partitionBy(*_partition_columns(empty)).parquet(path)
+    writer = (topic_stream.writeStream.foreachBatch(batch_writer(sinks, on_written, panels_dir))
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
+def _sink_schema(name: str) -> T.StructType:
+    """Columns of a sink, those of its partitions last."""
+    columns = {TRIP_SINK: schemas.TRIP_STORE, DURATION_SINK: schemas.DURATION_STORE}.get(name) or T.StructType.fromDDL(QUARANTINE)
+    days = [T.StructField("arrival_date", T.DateType())] if "create_time" in columns.names else []
+    return T.StructType([*columns.fields, *days, T.StructField("batch_id", T.LongType())])
+
+
+def _partition_columns(df: DataFrame) -> list[str]:
+    return [c for c in ("arrival_date", "batch_id") if c in df.columns]
+
+
 def read_store(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A store written by the ingest, keeping its `arrival_date` partition column.
 
     Readers that filter on arrival time (`operators.filters.recent_trips`)
     use it to prune partitions.
     """
-    schema = {TRIP_SINK: schemas.TRIP_STORE, DURATION_SINK: schemas.DURATION_STORE}.get(name)
-    df = spark.read.parquet(path)
-    cols = [f.name for f in schema.fields] if schema is not None else [c for c in df.columns if c != "batch_id"]
-    extra = ["arrival_date"] if "arrival_date" in df.columns and "arrival_date" not in cols else []
-    return df.select(*cols, *extra)
+    return spark.read.schema(_sink_schema(name)).parquet(path).drop("batch_id")
 
 
 def read_sink(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ same counts without gaps or double counting.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripline import schemas
 from tripline.functions.tiles import tile_x, tile_y
 from tripline.functions.times import utc_hour_start
 from tripline.operators.geo import with_point
@@ -86,22 +87,29 @@ def pane_partials(batch: DataFrame, panel: str, slide: int = SLIDE_SECONDS) -> D
     return partials_of(prepare_batch(batch, slide), panel)
 
 
+def write_panels(trips: DataFrame, batch_id: int, out_dir: str, panels=PANELS, slide: int = SLIDE_SECONDS) -> None:
+    """Write a batch's partial counts of each panel, replacing those of an earlier try."""
+    rows = prepare_batch(trips, slide).persist()
+    try:
+        for panel in panels:
+            (partials_of(rows, panel).withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out_dir}/{panel}"))
+    finally:
+        rows.unpersist()
+
+
 def start_live_panels(trips_stream: DataFrame, out_dir: str, checkpoint: str, panels=PANELS,
                       slide: int = SLIDE_SECONDS, trigger=None):
     """Start one streaming query that appends pane partials for each panel.
 
     Each panel's partials go to `out_dir/<panel>`, partitioned by batch id;
-    a re-run batch overwrites its own partition.
+    a re-run batch overwrites its own partition.  To count what the ingest stores, let the
+    ingest write the panels itself (`panels_dir`): a retried ingest batch replaces its files,
+    and a stream over the store would count the new ones again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare_batch(batch, slide).persist()
-        try:
-            for panel in panels:
-                (partials_of(rows, panel).withColumn("batch_id", F.lit(batch_id))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(f"{out_dir}/{panel}"))
-        finally:
-            rows.unpersist()
+        write_panels(batch, batch_id, out_dir, panels, slide)
 
     writer = trips_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger:
@@ -134,7 +142,8 @@ def rollup_windows(partials: DataFrame, window_seconds: int = WINDOW_SECONDS,
 
 
 def read_partials(spark: SparkSession, out_dir: str, panel: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{panel}").drop("batch_id")
+    schema = pane_partials(spark.createDataFrame([], schemas.TRIP_STORE), panel).schema
+    return spark.read.schema(schema).parquet(f"{out_dir}/{panel}")
 
 
 def live_duration_histogram(windows: DataFrame) -> DataFrame:
