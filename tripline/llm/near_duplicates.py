@@ -132,9 +132,11 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("words binary, bands array<long>")
     def sign(texts: pd.Series) -> pd.DataFrame:
-        words = [words_of(t) for t in texts]
-        return pd.DataFrame({"words": [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in words],
-                             "bands": [band_keys(w) for w in words]})
+        rows = []
+        for text in texts:
+            words = words_of(text)
+            rows.append((hashlib.blake2b(b" ".join(words), digest_size=16).digest(), band_keys(words)))
+        return pd.DataFrame(rows, columns=["words", "bands"])
 
     return docs.select("id", sign("text").alias("s")).select("id", "s.words", "s.bands")
 
