@@ -104,13 +104,12 @@ def contamination(text: Column, items: DataFrame) -> Column:
     def report(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         kept = build_searches(blocks[0].value) if len(blocks) == 1 else None
         for texts in batches:
-            split = [words_of(t) for t in texts]
-            hits, found = [bytearray(len(w)) for w in split], [set() for _ in split]
+            hits, found = [bytearray(len(words_of(t))) for t in texts], [set() for _ in texts]
             for block in blocks:
                 searches = kept or build_searches(block.value)
-                for words, hit, ids in zip(split, hits, found):
-                    scan(words, searches, hit, ids)
-            yield pd.DataFrame({"n_words": [len(w) for w in split], "n_hit": [sum(h) for h in hits],
+                for text, hit, ids in zip(texts, hits, found):
+                    scan(words_of(text), searches, hit, ids)
+            yield pd.DataFrame({"n_words": [len(h) for h in hits], "n_hit": [sum(h) for h in hits],
                                 "items": [list(ids) for ids in found]})
 
     return report(text)
