@@ -94,8 +94,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     out = run_dir(docs.sparkSession, "passages")
     found = written(corpus_runs(docs), f"{out}/runs")
     at = F.struct("doc_id", "first")
-    repeated = found.groupBy("run").agg(F.min(at).alias("origin"), F.max(at).alias("latest")) \
-        .where("origin <> latest").select("run", "origin")
+    # Written tables on both sides let Spark split the join where one run fills a partition.
+    repeated = found.groupBy("run").agg(F.min(at).alias("origin"), F.count("*").alias("n")) \
+        .where("n > 1").select("run", "origin")
+    repeated = written(repeated, f"{out}/repeated")
     later = found.join(repeated, "run").where(at != F.col("origin"))
     removed = later.groupBy("doc_id").agg(
         F.collect_set(F.struct("first", "last")).alias("ranges"), F.sort_array(F.collect_set("origin.doc_id")).alias("first_docs"))
