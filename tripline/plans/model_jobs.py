@@ -24,6 +24,11 @@ def fit_duration_model(spark, data_dir):
     return model.model_summary(_fit_and_save(spark, trips), model.training_rows(trips))
 
 
+def evaluate_duration_model(spark, data_dir):
+    """Fit on all but the last 28 days of pickups and measure on those."""
+    return model.evaluate_duration_model(_store(spark, data_dir))
+
+
 def score_trips(spark, data_dir):
     """Fit and save the model, then score its training rows into a table."""
     trips = _store(spark, data_dir)
