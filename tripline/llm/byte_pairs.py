@@ -23,6 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.llm.steps import bound_batches
 from tripline.sources.tables import read_table
 
 # The split pattern that belongs to the rank files.
@@ -175,6 +176,7 @@ def shared_tokenizer(name: str) -> Tokenizer:
 
 def ship_ranks(spark: SparkSession, tokenizer_dir: str | None = None, rank_file: str = RANK_FILE) -> str:
     """Send a rank file to every executor; its folder defaults to $TOKENIZER_DIR."""
+    bound_batches(spark)
     spark.sparkContext.addFile(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], rank_file))
     return rank_file
 

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.llm.steps import bound_batches
 from tripline.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -97,6 +98,7 @@ def contamination(text: Column, items: DataFrame) -> Column:
     occurring window, in no order).  Null texts and texts without words give 0, 0 and [].
     Items are broadcast in blocks of bounded size, and each text is searched for every block.
     """
+    bound_batches(items.sparkSession)
     context = items.sparkSession.sparkContext
     blocks = [context.broadcast(block) for block in item_blocks(items)]
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.fingerprints import mix
+from tripline.llm.steps import bound_batches
 from tripline.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -102,6 +103,7 @@ def fit_filter(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Languag
     Every language with a label can be predicted.  The n-grams that reach the driver each stand
     in a hundredth of a language's sample texts, so their number does not grow with the table.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null")
     totals = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(totals)
@@ -125,6 +127,7 @@ def fit_filter(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Languag
 
 def identify(text: Column, model: LanguageFilter, spark: SparkSession) -> Column:
     """A struct of lang, score and known for a text column; null and letterless texts are `und`, 0 and 0."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double, known double")

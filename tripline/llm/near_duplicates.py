@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.fingerprints import RangeHashes, mix
-from tripline.llm.steps import connected_classes, only, written
+from tripline.llm.steps import bound_batches, connected_classes, only, written
 from tripline.session import run_dir
 from tripline.sources.tables import read_table
 
@@ -187,6 +187,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     least 0.8.  Case and punctuation do not count.  Null, empty and wordless texts are one class.
     Banding finds a pair at exactly 0.8 with a probability of 99.7 %, closer ones more surely.
     """
+    bound_batches(docs.sparkSession)
     out = run_dir(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     signed = written(signatures(texts), f"{out}/signatures")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.fingerprints import RangeHashes
-from tripline.llm.steps import written
+from tripline.llm.steps import bound_batches, written
 from tripline.session import run_dir
 from tripline.sources.tables import read_table
 
@@ -91,6 +91,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     and first_docs lists the documents that hold what was removed.  Every row comes back; null texts stay
     null, and a text that repeats others entirely becomes empty.  Rows with the same doc_id are one document.
     """
+    bound_batches(docs.sparkSession)
     out = run_dir(docs.sparkSession, "passages")
     found = written(corpus_runs(docs), f"{out}/runs")
     at = F.struct("doc_id", "first")

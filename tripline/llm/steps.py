@@ -1,9 +1,19 @@
 """Steps that several operators share: staged tables, lookups by id, connected classes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_IDS = 1_000_000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, most: int = 4 << 20) -> None:
+    """Hand texts to Python in batches of about `most` bytes, unless the session sets its own bound.
+
+    Spark's usual 10,000 rows are a few hundred megabytes when documents are long.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(most))
 
 
 def written(frame: DataFrame, path: str) -> DataFrame:
