@@ -89,6 +89,18 @@ def test_repeated_lines_against_all_pairs(spark, edits):
     assert [r.text for r in got] == expected and got[0].removed == "a column of the table's own"
 
 
+def test_near_lines_may_differ_more_the_longer_they_are(spark):
+    texts = []
+    for seed, count in enumerate([5, 8, 12, 20, 40, 150] * 4):
+        line = prose(seed, count)
+        rng, changed = random.Random(seed), list(line)
+        for at in rng.sample(range(len(line)), max(1, len(line) // 30)):
+            changed[at] = "#"
+        texts += [line, "".join(changed), "=" * (len(line) // 15 + 2) + line]
+    got = lines.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.n_removed for r in got] == [0, 1, 0] * 24
+
+
 def test_repeated_passages_go_and_the_first_stays(spark):
     passage = ". ".join(prose(s, 11) for s in range(6)) + ". "
     texts = [prose(10, 60) + ". " + passage + prose(11, 60), prose(12, 60) + ". " + passage + prose(13, 60), prose(14, 80), None, ""]
