@@ -52,6 +52,12 @@ def test_near_duplicates_form_classes(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_repeats_within_a_document_do_not_hide_near_duplicates(spark):
+    texts = [prose(s, 300) + ("\n" + prose(s + 100, 20)) * n for s in range(10) for n in (1, 30)]
+    found = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(20)}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

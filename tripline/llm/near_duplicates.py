@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A document is the weighted set of its five-word shingles.  Each shingle is a Poisson
-process whose rate is its weight and whose points fall on random registers; a register
-keeps the shingle of its earliest point.  Two documents then agree in a register with
-the probability Jaccard similarity of their shingles.  Points come in rising order, so a
+A document is the set of its five-word shingles; how often one repeats does not count.  Each
+shingle is a Poisson process whose points fall on random registers; a register keeps the
+shingle of its earliest point.  Two documents then agree in a register with a probability
+of the Jaccard similarity of their sets, by which they are also verified.  Points come in rising order, so a
 shingle is done as soon as it is later than every register.
 
 Documents that agree in a band of registers are candidates.  A group of candidates is not
@@ -56,15 +56,15 @@ def uniform(hashes: np.ndarray) -> np.ndarray:
     return ((hashes >> np.uint64(11)).astype(float) + 1) / (1 << 53)
 
 
-def prob_min_hash(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
-    """Signature of a weighted set of distinct, at least one, element hashes."""
+def prob_min_hash(elements: np.ndarray, registers: int) -> np.ndarray:
+    """Signature of a set of distinct, at least one, element hashes."""
     earliest, holder = np.full(registers, np.inf), np.zeros(registers, np.uint64)
     arrival, done = np.zeros(len(elements)), 0
     while len(elements):
         # As many points of each process at once as a few sweeps over the registers need.
         steps = np.arange(done, done + 1 + 2 * registers // len(elements), dtype=np.uint64)
         state = mix(elements[:, None] + steps * np.uint64(0x9E3779B97F4A7C15))
-        arrivals = arrival[:, None] - np.cumsum(np.log(uniform(state)), axis=1) / weights[:, None]
+        arrivals = arrival[:, None] - np.cumsum(np.log(uniform(state)), axis=1)
         register = (mix(state) % np.uint64(registers)).astype(np.int64)
         soon = np.flatnonzero(arrivals < earliest.max())
         soon = soon[np.argsort(-arrivals.flat[soon], kind="stable")]
@@ -75,17 +75,16 @@ def prob_min_hash(elements: np.ndarray, weights: np.ndarray, registers: int) ->
         earliest[hit], holder[hit] = arrivals.flat[first[hit]], elements[first[hit] // len(steps)]
         arrival, done = arrivals[:, -1], done + len(steps)
         going = arrival < earliest.max()
-        elements, weights, arrival = elements[going], weights[going], arrival[going]
+        elements, arrival = elements[going], arrival[going]
     return holder
 
 
 def band_keys(words: list[bytes]) -> np.ndarray:
     """One hash for each band of the signature; none without words."""
-    found = shingles(words)
-    if not len(found):
+    elements = np.unique(shingles(words))
+    if not len(elements):
         return np.empty(0, np.int64)
-    elements, counts = np.unique(found, return_counts=True)
-    bands = prob_min_hash(elements, counts.astype(float), BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS)
+    bands = prob_min_hash(elements, BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in bands.T:
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
@@ -93,9 +92,9 @@ def band_keys(words: list[bytes]) -> np.ndarray:
 
 
 def sketch(text: str | None) -> np.ndarray:
-    """Bits of a long signature, weights left out as in the verified similarity."""
+    """Bits of a long signature."""
     elements = shingle_set(text)
-    holders = prob_min_hash(elements, np.ones(len(elements)), SKETCH_BITS) if len(elements) else np.zeros(SKETCH_BITS, np.uint64)
+    holders = prob_min_hash(elements, SKETCH_BITS) if len(elements) else np.zeros(SKETCH_BITS, np.uint64)
     return np.packbits((mix(holders) & np.uint64(1)).astype(np.uint8)).view(np.int64)
 
 
