@@ -124,6 +124,14 @@ def test_benchmark_windows_against_all_positions(spark):
     assert [(r.n_words, r.n_hit, r["items"]) for r in got] == [(74, 15, ["a"]), (4, 2, ["b"]), (40, 0, []), (0, 0, []), (0, 0, [])]
 
 
+def test_benchmark_items_without_id_are_found(spark):
+    benchmark = spark.createDataFrame([(None, prose(1, 30)), ("b", prose(2, 30))], "item_id string, text string")
+    report = decontamination.contamination(F.col("text"), benchmark)
+    texts = [prose(1, 30) + " " + prose(3, 10), prose(1, 30) + " " + prose(2, 30)]
+    got = [r.r for r in documents(spark, texts).select("doc_id", report.alias("r")).orderBy("doc_id").collect()]
+    assert [(r.n_words, r.n_hit, r["items"]) for r in got] == [(40, 30, []), (60, 60, ["b"])]
+
+
 def test_vector_search_against_all_products(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.integers(-3, 4, (300, 20)) / 256)]

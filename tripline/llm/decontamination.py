@@ -56,14 +56,16 @@ class WindowSearch:
             end += shift
 
 
-def build_searches(items: list[tuple[str, str]]) -> list[WindowSearch]:
+def build_searches(items: list[tuple[str | None, str]]) -> list[WindowSearch]:
     """One search for each window length: shorter items are one window of their own length."""
     windows: dict[int, dict[tuple, set[str]]] = defaultdict(lambda: defaultdict(set))
     for item_id, text in items:
         words = words_of(text)
         length = min(WINDOW_WORDS, len(words))
         for start in range(len(words) - length + 1 if words else 0):
-            windows[length][tuple(words[start:start + length])].add(item_id)
+            ids = windows[length][tuple(words[start:start + length])]
+            if item_id is not None:
+                ids.add(item_id)
     return [WindowSearch(length, found) for length, found in windows.items()]
 
 
@@ -77,10 +79,10 @@ def scan(words: list[bytes], searches: list[WindowSearch], hit: bytearray, items
             items |= found
 
 
-def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[str, str]]]:
-    """The items in blocks of bounded size; items without id or text have nothing to report."""
+def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[str | None, str]]]:
+    """The items in blocks of bounded size; items without text have nothing to find."""
     block, size = [], 0
-    rows = items.select(F.col("item_id").cast("string"), "text").dropna()
+    rows = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     for item_id, text in rows.toLocalIterator():
         block.append((item_id, text))
         size += len(text)
@@ -95,7 +97,7 @@ def contamination(text: Column, items: DataFrame) -> Column:
     """What a text shares with benchmark `items` (item_id, text).
 
     A struct of n_words, n_hit (words inside any occurrence) and items (ids with an
-    occurring window, in no order).  Null texts and texts without words give 0, 0 and [].
+    occurring window, in no order).  Items without an id count in n_hit only.  Null texts and texts without words give 0, 0 and [].
     Items are broadcast in blocks of bounded size, and each text is searched for every block.
     """
     bound_batches(items.sparkSession)
