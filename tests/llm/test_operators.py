@@ -168,6 +168,19 @@ def test_page_text_keeps_the_article_only():
     assert page_text.extract(page) == text and page_text.extract(None) == page_text.extract("") == ""
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content-sidebar-wrap"><main>', "</main>{}</div>"), ('<div class="site has-sidebar"><article>', "</article>{}</div>"),
+    ('<form id="page"><div class="menu-open"><article>', "</article></div>{}</form>"), ('<div class="has-sidebar"><div>', "</div>{}</div>")])
+def test_wrappers_named_for_a_sidebar_keep_their_article(start, end):
+    text = "The cat is on the mat and it was not for the dog to have it, so they say."
+    teaser = "This is what you will read in the next of our texts, and it is as good as that."
+    aside = f'<aside><p>{teaser}</p></aside>'
+    assert page_text.extract(f"<body>{start}<p>{text}</p>{end.format(aside)}</body>") == text
+    if "article" in start:
+        related = f'<div class="related"><article><p>{teaser[:60]}</p></article></div>'
+        assert page_text.extract(f"<body>{start}<p>{text}</p>{end.format(aside)}{related}</body>") == text
+
+
 def test_sure_personal_data_equals_plain_patterns():
     patterns = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")

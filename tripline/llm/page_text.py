@@ -4,6 +4,9 @@ The first pass decides the clear blocks by the part of the page they stand in, t
 share of link text, their length and their density of stop words.  The second lets
 each undecided block, such as a heading or a short sentence, take the label of the
 nearest decided block.
+
+Class names, ids and forms mark surroundings too, but not if the page's main article lies inside:
+a wrapper may be named for the sidebar that it also holds.
 """
 
 import re
@@ -31,7 +34,7 @@ una y ya
 # Elements whose text is never shown or never prose.
 SILENT = frozenset("script style noscript template textarea select option button svg canvas iframe object head title".split())
 # Elements and roles that surround an article.
-AROUND = frozenset("nav footer aside form dialog menu".split())
+AROUND = frozenset("nav footer aside dialog menu".split())
 AROUND_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu form".split())
 # Words in class names and ids that mark what is not the article.
 AROUND_NAMES = frozenset("""
@@ -57,10 +60,24 @@ _word = re.compile(r"[^\W\d_]+")
 _name_parts = re.compile(r"[a-z]+")
 
 
+@dataclass(eq=False)
+class Element:
+    tag: str
+    silent: bool = False
+    around: bool = False
+    in_link: bool = False
+    # The outermost article around the element, or itself.
+    article: "Element | None" = None
+    # The elements around it, or itself, whose names mark surroundings.
+    named: tuple["Element", ...] = ()
+    article_chars: int = 0
+
+
 @dataclass
 class Block:
     in_article: bool
     around: bool
+    named: tuple[Element, ...] = ()
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
 
@@ -68,21 +85,13 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-@dataclass
-class Element:
-    tag: str
-    silent: bool
-    around: bool
-    in_article: bool
-    in_link: bool
-
-
 class BlockParser(HTMLParser):
     """Cuts a page into blocks of text; inline elements do not end a block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, False, False, False)]
+        self.open = [Element("")]
+        self.articles: list[Element] = []
         self.blocks: list[Block] = []
         self.new_block = True
 
@@ -96,10 +105,15 @@ class BlockParser(HTMLParser):
         above, attrs = self.open[-1], dict(attrs)
         names = _name_parts.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
-        around = (tag in AROUND or tag == "header" and not above.in_article or attrs.get("role") in AROUND_ROLES
-                  or tag not in ("html", "body", *ARTICLE) and not AROUND_NAMES.isdisjoint(names))
-        self.open.append(Element(tag, above.silent or tag in SILENT or hidden, above.around or around,
-                                 above.in_article or tag in ARTICLE, above.in_link or tag == "a"))
+        around = tag in AROUND or tag == "header" and not above.article or attrs.get("role") in AROUND_ROLES
+        now = Element(tag, above.silent or tag in SILENT or hidden, above.around or around, above.in_link or tag == "a",
+                      above.article, above.named)
+        if tag in ARTICLE and not above.article:
+            now.article = now
+            self.articles.append(now)
+        if tag == "form" or tag not in ("html", "body", *ARTICLE) and not AROUND_NAMES.isdisjoint(names):
+            now.named += (now,)
+        self.open.append(now)
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -114,11 +128,18 @@ class BlockParser(HTMLParser):
         if now.silent:
             return
         if self.new_block or not self.blocks:
-            self.blocks.append(Block(now.in_article, now.around))
+            self.blocks.append(Block(now.article is not None, now.around, now.named))
             self.new_block = False
         self.blocks[-1].parts.append(data)
         if now.in_link:
             self.blocks[-1].link_chars += len(data.strip())
+        elif now.article and not now.around:
+            now.article.article_chars += len(data.strip())
+
+    def wrappers(self) -> tuple[Element, ...]:
+        """Elements with names of surroundings that hold the main article: a `main`, or else the longest."""
+        articles = [a for a in self.articles if not a.around]
+        return max(articles, key=lambda a: (a.tag == "main", a.article_chars)).named if articles else ()
 
 
 def first_label(block: Block, text: str) -> bool | None:
@@ -169,7 +190,14 @@ def extract(html: str | None) -> str:
     parser.close()
     found = [(b, t) for b in parser.blocks if (t := b.text())]
     blocks, texts = [b for b, _ in found], [t for _, t in found]
-    keep = inherit_labels(blocks, [first_label(b, t) for b, t in found])
+    wrappers, around = parser.wrappers(), [b.around for b in blocks]
+    # If the names leave nothing of a page without articles, they marked its text too and do not count.
+    for by_name in (True, False):
+        for block, before in zip(blocks, around):
+            block.around = before or by_name and any(e not in wrappers for e in block.named)
+        keep = inherit_labels(blocks, [first_label(b, t) for b, t in found])
+        if any(keep) or parser.articles:
+            break
     return " ".join(t for t, kept in zip(texts, keep) if kept)
 
 
