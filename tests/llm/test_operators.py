@@ -216,3 +216,16 @@ def test_section_counts_add_up_and_crossing_tokens_go_to_the_larger_part(ranks):
 def test_pipeline_keeps_clean_documents(spark, sf001):
     docs = corpus_pipeline.run(spark, sf001)
     assert docs.where("token_ids is null").count() == 0 and docs.count() > 800
+
+
+def test_pipeline_keeps_clean_rows_with_missing_or_repeated_ids(spark):
+    twice = prose(9, 12)
+    texts = [(None, prose(1, 90)), (None, prose(2, 90)), (5, prose(3, 90) + "\n" + twice), (5, prose(4, 90) + "\nown line\n" + prose(5, 12)),
+             (6, prose(6, 90) + "\n" + twice), (6, prose(6, 90))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert left.columns == docs.columns
+    whole = texts[4][1].split("\n")[0]
+    assert {tuple(r) for r in left.collect()} == {*texts[:4], (6, whole), (6, "")}
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert len(kept) == 5 and set(texts[:4]) < set(map(tuple, kept)) < set(texts)
