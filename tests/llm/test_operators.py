@@ -115,6 +115,19 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert [r.first_docs for r in got] == [[], [0], [], [], []]
 
 
+def test_repeated_passages_inside_sentences_go(spark):
+    texts = []
+    for seed in range(40):
+        passage = prose(seed, 60)
+        texts += [f"{prose(seed + 100, 7 + seed % 9)} {passage} {prose(seed + 200, 20)}", f"{prose(seed + 300, 30)} {passage} {prose(seed + 400, 9)}"]
+    got = passages.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got[::2]] == texts[::2]
+    for seed, row in enumerate(got[1::2]):
+        left = row.text.split()
+        assert left[:30] == prose(seed + 300, 30).split() and left[-9:] == prose(seed + 400, 9).split()
+        assert len(left) <= 39 + 25 and row.first_docs == [2 * seed]
+
+
 def test_benchmark_windows_against_all_positions(spark):
     items = [("a", prose(1, 30)), ("b", "Short, item!"), ("c", None), ("d", "?!")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")

@@ -1,9 +1,9 @@
-"""Remove passages that already stand in the corpus, by hashes of runs of sentences.
+"""Remove passages that already stand in the corpus, by hashes of runs of sentence parts.
 
-Every run of consecutive sentences that just reaches a set number of words is hashed, both
-those that start and those that end at each sentence, so that the runs inside a repeated
-passage cover all of it.  Runs with equal hashes are joined over the whole corpus, and the
-sentences that any but the first occurrence covers are removed.
+Sentences are cut into parts before words that have the smallest hash of their surroundings, so
+that two copies of a passage are cut alike even if they begin and end inside a sentence.  Every run
+of a few consecutive parts is hashed, and runs with equal hashes are joined over the whole corpus.
+Where all runs of a long enough stretch stand earlier, its parts are removed.
 """
 
 from collections.abc import Iterator
@@ -18,16 +18,17 @@ from tripline.llm.steps import bound_batches, written
 from tripline.session import run_dir
 from tripline.sources.tables import read_table
 
-RUN_WORDS = 32
-# A longer sentence counts as several, so a passage of few but long sentences has runs too.
-SENTENCE_WORDS = 12
+PASSAGE_WORDS = 32
+# Parts have three to four words on average, so a run has about 14 and is well inside any passage.
+RUN_PARTS = 4
+SURROUNDINGS = 2
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _STOP = np.isin(np.arange(256), list(b".!?"))
 
 
-def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and first word of each sentence, with a last entry for the end of the text.
+def parts(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, first word and sentence of each part, with a last entry for the end of the text, and run hashes.
 
     A sentence ends after a word with a full stop, exclamation or question mark, and at a line break.
     """
@@ -36,39 +37,40 @@ def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(space[:-1] & ~space[1:])
     ends = np.flatnonzero(~space[:-1] & space[1:])
     if not len(starts):
-        return np.zeros(1, np.int64), np.zeros(1, np.int64)
+        return *np.zeros((3, 1), np.int64), np.empty(0, np.uint64)
     breaks = np.r_[0, np.cumsum(values == 10)]
     after = _STOP[values[ends[:-1] - 1]] | (breaks[starts[1:]] > breaks[ends[:-1]])
-    first = np.flatnonzero(np.r_[True, after])
-    within = np.arange(len(starts)) - np.repeat(first, np.diff(np.r_[first, len(starts)]))
-    first = np.flatnonzero(within % SENTENCE_WORDS == 0)
-    return np.r_[starts[first], len(data)], np.r_[first, len(starts)]
-
-
-def runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First sentence, sentence after the last, and hash of every run; none in texts under RUN_WORDS words."""
-    data = (text or "").encode("utf-8")
-    words = sentences(data)[1]
-    count = len(words) - 1
-    ends = np.searchsorted(words, words[:-1] + RUN_WORDS)
-    starts = np.searchsorted(words, words[1:] - RUN_WORDS, "right") - 1
-    first, last = np.r_[np.arange(count), starts], np.r_[ends, np.arange(1, count + 1)]
-    inside = (first >= 0) & (last <= count)
-    first, last = np.divmod(np.unique(first[inside] * (count + 1) + last[inside]), count + 1)
-    tokens = data.split()
-    edges = np.r_[0, np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1)]
-    return first, last, RangeHashes(b" ".join(tokens) + b" ").of(edges[words[first]], edges[words[last]])
-
-
-def cut(text: str, ranges: list[tuple[int, int]]) -> str:
-    """The text without the sentences of the given ranges."""
+    sentence = np.r_[0, np.cumsum(after)]
+    edges = np.r_[0, np.cumsum(ends - starts + 1)]
+    hashes = RangeHashes(b" ".join(data.split()) + b" ")
+    words, smallest = hashes.of(edges[:-1], edges[1:]), np.ones(len(starts), bool)
+    for away in range(1, SURROUNDINGS + 1):
+        # Words of other sentences do not count, so whole sentences are cut alike wherever they stand.
+        same = sentence[away:] == sentence[:-away]
+        smallest[away:] &= ~same | (words[away:] <= words[:-away])
+        smallest[:-away] &= ~same | (words[:-away] <= words[away:])
+    first = np.flatnonzero(smallest | np.r_[True, after])
+    bounds = np.r_[first, len(starts)]
+    runs = hashes.of(edges[bounds[:-RUN_PARTS]], edges[bounds[RUN_PARTS:]])
+    return np.r_[starts[first], len(data)], bounds, np.r_[sentence[first], sentence[-1] + 1], runs
+
+
+def cut(text: str, repeated: dict[int, int]) -> tuple[str, int, list[int]]:
+    """The text without its repeated passages, the number of sentences they touch, and the documents that have them.
+
+    `repeated` has the first part of each run that stands earlier, and the document where it does.
+    """
     data = text.encode("utf-8")
-    starts = sentences(data)[0]
-    keep = np.ones(len(starts) - 1, bool)
-    for first, last in ranges:
-        keep[first:last] = False
+    starts, words, sentence, _ = parts(data)
+    keep, sources = np.ones(len(starts) - 1, bool), set()
+    runs = np.array(sorted(repeated))
+    for stretch in np.split(runs, np.flatnonzero(np.diff(runs) > 1) + 1):
+        first, end = stretch[0], stretch[-1] + RUN_PARTS
+        if words[end] - words[first] >= PASSAGE_WORDS:
+            keep[first:end] = False
+            sources.update(repeated[r] for r in stretch.tolist())
     left = b"".join(data[starts[i]:starts[i + 1]] for i in np.flatnonzero(keep))
-    return left.decode("utf-8")
+    return left.decode("utf-8") if sources else text, len(np.unique(sentence[:-1][~keep])), sorted(sources)
 
 
 def corpus_runs(docs: DataFrame) -> DataFrame:
@@ -76,19 +78,19 @@ def corpus_runs(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                found = [runs(t) for t in part.text]
-                first, last, hashes = (np.concatenate(x) for x in zip(*found))
-                yield pd.DataFrame({"doc_id": np.repeat(part.doc_id.to_numpy(), [len(f[0]) for f in found]),
-                                    "first": first, "last": last, "run": hashes.view(np.int64)})
+                found = [parts((t or "").encode("utf-8"))[3] for t in part.text]
+                yield pd.DataFrame({"doc_id": np.repeat(part.doc_id.to_numpy(), [len(f) for f in found]),
+                                    "first": np.concatenate([np.arange(len(f)) for f in found]),
+                                    "run": np.concatenate(found).view(np.int64)})
 
-    return docs.select("doc_id", "text").mapInPandas(find, "doc_id long, first int, last int, run long")
+    return docs.select("doc_id", "text").mapInPandas(find, "doc_id long, first int, run long")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """`docs` (doc_id, text) without repeated passages: doc_id, text, n_removed and first_docs.
 
-    The occurrence in the smallest doc_id, and there the earliest, stays.  n_removed counts sentences,
-    and first_docs lists the documents that hold what was removed.  Every row comes back; null texts stay
+    The occurrence in the smallest doc_id, and there the earliest, stays.  A passage has 32 words or more.  n_removed counts
+    the sentences that lose words, and first_docs lists the documents that hold what was removed.  Every row comes back; null texts stay
     null, and a text that repeats others entirely becomes empty.  Rows with the same doc_id are one document.
     """
     bound_batches(docs.sparkSession)
@@ -100,23 +102,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .where("n > 1").select("run", "origin")
     repeated = written(repeated, f"{out}/repeated")
     later = found.join(repeated, "run").where(at != F.col("origin"))
-    removed = later.groupBy("doc_id").agg(
-        F.collect_set(F.struct("first", "last")).alias("ranges"), F.sort_array(F.collect_set("origin.doc_id")).alias("first_docs"))
-
-    @F.pandas_udf("text string, n_removed long")
-    def without(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, spans in zip(texts, ranges):
-            if text is None or spans is None:
-                rows.append((text, 0))
-                continue
-            spans = [(s["first"], s["last"]) for s in spans]
-            rows.append((cut(text, spans), len(set().union(*(range(*s) for s in spans)))))
-        return pd.DataFrame(rows, columns=["text", "n_removed"])
+    removed = later.groupBy("doc_id").agg(F.collect_set(F.struct("first", F.col("origin.doc_id").alias("source"))).alias("runs"))
+
+    @F.pandas_udf("text string, n_removed long, first_docs array<long>")
+    def without(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        rows = [(t, 0, []) if t is None or found is None else cut(t, {r["first"]: r["source"] for r in found}) for t, found in zip(texts, runs)]
+        return pd.DataFrame(rows, columns=["text", "n_removed", "first_docs"])
 
     marked = docs.select("doc_id", "text").join(removed, "doc_id", "left")
-    return marked.select("doc_id", without("text", "ranges").alias("left"), F.coalesce("first_docs", F.array().cast("array<long>")).alias("first_docs")) \
-        .select("doc_id", "left.text", "left.n_removed", "first_docs")
+    return marked.select("doc_id", without("text", "runs").alias("left")).select("doc_id", "left.text", "left.n_removed", "left.first_docs")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
