@@ -171,6 +171,12 @@ def test_texts_without_letters_have_no_language(spark):
     assert [model.decide(t)[0] for t in (None, "", "12 !", "the cat", "le chat")] == ["und", "und", "und", "en", "fr"]
 
 
+def test_copies_of_a_text_teach_a_language_no_more_than_one(spark):
+    rows = [(prose(s, 20), "en") for s in range(30)] + [("le chat et la souris", "fr")]
+    once, often = (language.fit_filter(spark.createDataFrame(r, "text string, lang string"), 60) for r in (rows, rows + rows[:1] * 500))
+    assert np.array_equal(once.slots, often.slots)
+
+
 def test_page_text_keeps_the_article_only():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><a href="/">Home</a></nav>
     <div class="cookie-notice">We use cookies on this site so that it works for you and for all of us.</div>

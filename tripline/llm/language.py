@@ -22,7 +22,7 @@ from tripline.sources.tables import read_table
 
 UNDETERMINED = "und"
 GRAM_SIZES = (2, 3, 4)
-# The model is fitted on about this many texts of each language, chosen by a hash.
+# The model is fitted on about this many different texts of each language, chosen by a hash.
 SAMPLE_TEXTS = 2000
 MIN_SHARE = 0.01
 MIN_OF_HIGHEST = 0.5
@@ -105,16 +105,17 @@ def fit_filter(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Languag
     """
     bound_batches(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null")
-    totals = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    totals = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     languages = sorted(totals)
     if len(languages) > 64:
         raise ValueError(f"{len(languages)} languages; the filter has bits for 64")
     if not languages:
         return build_filter([], np.empty(0, np.uint64), np.empty(0, np.uint64))
-    rates = F.create_map(*[F.lit(x) for l, n in totals.items() for x in (l, min(1.0, sample_texts / n))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < rates[F.col("lang")] * 1_000_000)
-    counts = sample.select("lang", "text").mapInPandas(gram_counts, "lang string, gram long, texts long")
-    sizes = F.create_map(*[F.lit(x) for l, n in totals.items() for x in (l, float(min(n, sample_texts)))])
+    rates = F.create_map(*[F.lit(x) for l, n in totals.items() for x in (l, min(1.0, sample_texts / max(1, n)))])
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < rates[F.col("lang")] * 1_000_000).select("lang", "text").distinct()
+    sampled = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
+    counts = sample.mapInPandas(gram_counts, "lang string, gram long, texts long")
+    sizes = F.create_map(*[F.lit(x) for l in languages for x in (l, float(sampled.get(l, 1)))])
     shares = counts.groupBy("gram", "lang").agg((F.sum("texts") / sizes[F.col("lang")]).alias("share"))
     common = shares.groupBy("gram").agg(F.max("share").alias("highest"), F.collect_list(F.struct("lang", "share")).alias("by_lang")) \
         .where(F.col("highest") >= MIN_SHARE) \
