@@ -8,6 +8,7 @@ a test) does `shared_dir` choose one under the warehouse folder.
 
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,25 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Change a session setting for the length of a `with` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def time_statistics(spark: SparkSession):
+    """Within this block, written timestamps carry their range, so that filters on them skip row groups."""
+    return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output."""
     d = spark.conf.get("spark.checkpoint.dir", None)

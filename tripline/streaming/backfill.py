@@ -1,5 +1,6 @@
 """Adding the trips that the ingest missed, by comparing the whole topic with the trip store."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +8,6 @@ from tripline.operators.transforms import enrich_trips
 from tripline.sources.messages import decode_messages
 from tripline.streaming import ingest
 
-# The store's batch for added trips.  The ingest counts its batches from 0 and never replaces this one.
-BACKFILL_BATCH = -1
 KEY = ("feed_partition", "feed_offset")
 
 
@@ -23,15 +22,30 @@ def missing_trips(topic: DataFrame, store: DataFrame) -> DataFrame:
     return accepted.join(stored, same, "left_anti")
 
 
+def find_missing(topic: DataFrame, store_path: str, out: str) -> None:
+    """Write the missing trips to the new folder `out`, with the number of the batch that they will be."""
+    spark = topic.sparkSession
+    # The ingest counts its batches from 0, so those of backfills go downwards from -1.
+    batches = spark.read.schema(ingest.sink_schema(ingest.TRIP_SINK)).parquet(store_path)
+    first = batches.agg(F.min("batch_id")).first()[0] or 0
+    missing = missing_trips(topic, ingest.read_store(spark, store_path, ingest.TRIP_SINK))
+    missing.withColumn("batch_id", F.lit(min(first, 0) - 1).cast("long")).write.parquet(out)
+
+
 def backfill(topic: DataFrame, store_path: str, out: str) -> DataFrame:
-    """Append the missing trips to the store and return them with their place in the topic.
+    """Add the missing trips to the store and return them with their place in the topic.
 
-    They are first written to the new folder `out`, so the store is not read while it is
-    written.  A second run finds nothing missing.
+    They are first written to the folder `out`.  If a run stops, run it again with the same `out`: the trips
+    found then are written once more, in place of those that got into the store.  A run with a new folder
+    looks for missing trips anew, and finds none after a complete one.
     """
     spark = topic.sparkSession
-    missing_trips(topic, ingest.read_store(spark, store_path, ingest.TRIP_SINK)).write.parquet(out)
-    found = spark.read.parquet(out)
-    (found.drop(*KEY).withColumn("arrival_date", F.to_date("create_time")).withColumn("batch_id", F.lit(BACKFILL_BATCH))
-     .write.mode("append").partitionBy("arrival_date", "batch_id").parquet(store_path))
-    return found
+    try:
+        found = spark.read.parquet(out)
+    except AnalysisException:
+        find_missing(topic, store_path, out)
+        found = spark.read.parquet(out)
+    batch = found.select("batch_id").first()
+    if batch:
+        ingest.write_batch(found.drop(*KEY, "batch_id"), store_path, batch.batch_id)
+    return found.drop("batch_id")

@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from tripline import schemas
 from tripline.operators.transforms import duration_view, enrich_trips
+from tripline.session import time_statistics
 from tripline.sources.messages import parse_messages
+from tripline.streaming.compaction import read_parts
 from tripline.streaming.live import write_panels
 
 TRIP_SINK = "trip_data_full"
@@ -29,7 +31,7 @@ SINK_TABLES = {TRIP_SINK: "trip_data_full", DURATION_SINK: "trip_duration_docs",
 QUARANTINE = "feed_partition int, feed_offset long, payload string, reject_reason string"
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch into its own partitions, replacing them if the batch re-runs.
 
     Store rows are also partitioned by their UTC arrival date, so a reader
@@ -39,8 +41,9 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     if "create_time" in df.columns:
         df = df.withColumn("arrival_date", F.to_date("create_time"))
         parts = ["arrival_date", "batch_id"]
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+    with time_statistics(df.sparkSession):
+        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
 def batch_writer(sinks: dict, on_written=None, panels_dir: str | None = None):
@@ -52,10 +55,6 @@ def batch_writer(sinks: dict, on_written=None, panels_dir: str | None = None):
     written there under the same batch id, so a retry replaces them too.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Microsecond timestamps carry min/max statistics, so arrival-time
-        # filters skip row groups.  The batch runs in the stream's own
-        # session, so this does not change the caller's session.
-        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         parsed = parse_messages(batch).persist()
         try:
             accepted = parsed.where(F.col("reject_reason").isNull())
@@ -66,7 +65,7 @@ def batch_writer(sinks: dict, on_written=None, panels_dir: str | None = None):
                 .select("feed_partition", "feed_offset", "payload", "reject_reason"),
             }
             for name, path in sinks.items():
-                _write_partition(outputs[name](), path, batch_id)
+                write_batch(outputs[name](), path, batch_id)
                 if on_written is not None:
                     on_written(name, batch_id)
             if panels_dir:
@@ -85,7 +84,7 @@ def start_ingest(topic_stream: DataFrame, sinks: dict, checkpoint: str, trigger=
     `trigger={"availableNow": True}` processes what is there and stops.
     """
     for name, path in sinks.items():
-        empty = topic_stream.sparkSession.createDataFrame([], _sink_schema(name))
+        empty = topic_stream.sparkSession.createDataFrame([], sink_schema(name))
         empty.write.mode("append").partitionBy(*_partition_columns(empty)).parquet(path)
     writer = (topic_stream.writeStream.foreachBatch(batch_writer(sinks, on_written, panels_dir))
               .option("checkpointLocation", checkpoint))
@@ -94,7 +93,7 @@ def start_ingest(topic_stream: DataFrame, sinks: dict, checkpoint: str, trigger=
     return writer.start()
 
 
-def _sink_schema(name: str) -> T.StructType:
+def sink_schema(name: str) -> T.StructType:
     """Columns of a sink, those of its partitions last."""
     columns = {TRIP_SINK: schemas.TRIP_STORE, DURATION_SINK: schemas.DURATION_STORE}.get(name) or T.StructType.fromDDL(QUARANTINE)
     days = [T.StructField("arrival_date", T.DateType())] if "create_time" in columns.names else []
@@ -109,9 +108,9 @@ def read_store(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A store written by the ingest, keeping its `arrival_date` partition column.
 
     Readers that filter on arrival time (`operators.filters.recent_trips`)
-    use it to prune partitions.
+    use it to prune partitions.  Where `compaction.compact_store` merged files, the merged ones are read.
     """
-    return spark.read.schema(_sink_schema(name)).parquet(path).drop("batch_id")
+    return read_parts(spark, path, sink_schema(name)).drop("batch_id")
 
 
 def read_sink(spark: SparkSession, path: str, name: str) -> DataFrame:
