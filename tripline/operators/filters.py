@@ -28,7 +28,7 @@ def latest_arrival(trips: DataFrame, column: str = "create_time"):
     return trips.agg(F.unix_micros(F.max(column))).first()[0]
 
 
-def _utc_micros(time: dt.datetime) -> int:
+def utc_micros(time: dt.datetime) -> int:
     if time.tzinfo is None:
         time = time.replace(tzinfo=dt.timezone.utc)
     return (time - _EPOCH) // dt.timedelta(microseconds=1)
@@ -43,7 +43,7 @@ def recent_trips(trips: DataFrame, now=None, span: dt.timedelta = DASHBOARD_SPAN
     groups outside the range; on a store partitioned by `arrival_date` it
     also prunes every other day's partitions.  NULL arrival is out.
     """
-    hi = latest_arrival(trips, column) if now is None else _utc_micros(now)
+    hi = latest_arrival(trips, column) if now is None else utc_micros(now)
     if hi is None:
         return trips.where(F.lit(False))
     lo = hi - span // dt.timedelta(microseconds=1)

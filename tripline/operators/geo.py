@@ -47,8 +47,8 @@ def heatmap(trips: DataFrame, which: str = "pickup", precision: int = 13) -> Dat
             .agg(F.count(F.lit(1)).alias("trip_count")))
 
 
-def _points_out(pts: DataFrame) -> DataFrame:
-    return pts.select(F.lit("point").alias("kind"), "id", F.lit(None).cast("int").alias("tile_x"),
+def _points_out(pts: DataFrame, keys=()) -> DataFrame:
+    return pts.select(*keys, F.lit("point").alias("kind"), "id", F.lit(None).cast("int").alias("tile_x"),
                       F.lit(None).cast("int").alias("tile_y"), "lon", "lat",
                       F.lit(1).cast("long").alias("trip_count"))
 
@@ -167,15 +167,21 @@ def view_clusters(trips: DataFrame, views: DataFrame, max_points: int = 10_000)
     """
     pts = with_point(trips.select("id", "pickup_location"), "pickup").where(F.col("lon").isNotNull())
     matched = points_in_views(pts.select("id", "lon", "lat"), views)
-    totals = matched.groupBy("view_id").agg(F.count(F.lit(1)).alias("_n"))
-    if views.count() <= BROADCAST_ROW_LIMIT:
-        totals = F.broadcast(totals)
-    marked = matched.join(totals, "view_id")
-    few = marked.where(F.col("_n") <= max_points).select(
-        "view_id", F.lit("point").alias("kind"), "id", F.lit(None).cast("int").alias("tile_x"),
-        F.lit(None).cast("int").alias("tile_y"), "lon", "lat", F.lit(1).cast("long").alias("trip_count"))
-    many = _clusters_out(marked.where(F.col("_n") > max_points), precision_for_zoom(F.col("zoom")),
-                         keys=("view_id", "zoom")).drop("zoom")
+    return points_or_clusters(matched, precision_for_zoom(F.col("zoom")), max_points, ["view_id"], ["zoom"],
+                              few_groups=views.count() <= BROADCAST_ROW_LIMIT)
+
+
+def points_or_clusters(points: DataFrame, precision, max_points: int, keys: list[str], settings: list[str] = (),
+                       few_groups: bool = False) -> DataFrame:
+    """For each group of `keys`: its points (id, lon, lat) when at most `max_points`, else tile clusters.
+
+    `settings` are columns that are the same throughout a group and may set the precision.  If there are
+    `few_groups`, at most BROADCAST_ROW_LIMIT, their totals are broadcast and a large group is not shuffled whole.
+    """
+    totals = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    marked = points.join(F.broadcast(totals) if few_groups else totals, keys)
+    few = _points_out(marked.where(F.col("_n") <= max_points), keys)
+    many = _clusters_out(marked.where(F.col("_n") > max_points), precision, keys=(*keys, *settings)).drop(*settings)
     return few.unionByName(many)
 
 

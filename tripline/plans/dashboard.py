@@ -5,67 +5,43 @@ of every `trip_data_*` store), checkpointed to the shared folder, and then
 each panel aggregates that small slice instead of rescanning the stores.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripline.operators import filters, geo, metrics
+from tripline.operators import filters, panels
+from tripline.plans import stream_jobs
 from tripline.session import shared_dir, use_utc
 from tripline.sources.tables import read_stores_matching
-
-# Grid precision of each panel: ceil(zoom) + 2 for the saved zooms.
-TRIP_MAP_PANEL_PRECISION = 14  # dashboard trip map, zoom 11.32
-HEATMAP_PANEL_PRECISION = 15   # dashboard heatmap, zoom 12.39
-SAVED_MAP_PRECISION = 13       # maps opened alone, zoom 10.54
-
-LONG_COLUMNS = ["panel", "key", "trip_count", "share", "lon", "lat"]
-
-
-def _long(panel: str, df: DataFrame, key_cols, share=None, lon=None, lat=None) -> DataFrame:
-    none = F.lit(None).cast("double")
-    return df.select(F.lit(panel).alias("panel"), F.to_json(F.struct(*key_cols)).alias("key"),
-                     F.col("trip_count").cast("long").alias("trip_count"),
-                     (F.col(share) if share else none).alias("share"),
-                     (F.col(lon) if lon else none).alias("lon"), (F.col(lat) if lat else none).alias("lat"))
+from tripline.streaming import ingest
 
 
-def _map_layers(recent: DataFrame, precision: int, prefix: str = "") -> list:
-    out = []
-    for which in ("pickup", "dropoff"):
-        layer = geo.cluster_layer(recent, which, filters.SAVED_VIEW_BOX, precision)
-        out.append(_long(f"{prefix}{which}_points", layer, ["kind", "id", "tile_x", "tile_y"], lon="lon", lat="lat"))
-    flows = geo.trip_flows(recent, precision)
-    out.append(_long(f"{prefix}flows", flows, ["dest_lon", "dest_lat", "tile_x", "tile_y"], lon="src_lon", lat="src_lat"))
-    return out
+def recent_slice(trips: DataFrame, span: dt.timedelta) -> DataFrame:
+    """The trips that arrived within `span` of the latest arrival, stored for repeated use."""
+    shared_dir(trips.sparkSession)  # sets a checkpoint folder where there is none
+    return filters.recent_trips(trips, span=span).checkpoint(eager=True)
 
 
-def _union(frames) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def recent_slice(spark: SparkSession, data_dir: str, span) -> DataFrame:
+def _stores(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    shared_dir(spark)  # sets a checkpoint folder where there is none
-    stores = read_stores_matching(spark, data_dir, "trip_data_*")
-    return filters.recent_trips(stores, span=span).checkpoint(eager=True)
+    return read_stores_matching(spark, data_dir, "trip_data_*")
 
 
 def dashboard_refresh(spark, data_dir):
     """The dashboard's five panels over the last two minutes of arrivals, as one long table."""
-    recent = recent_slice(spark, data_dir, filters.DASHBOARD_SPAN)
-    frames = [
-        _long("duration_histogram", metrics.duration_histogram(recent), ["bucket"]),
-        _long("pickup_heatmap", geo.heatmap(recent, "pickup", HEATMAP_PANEL_PRECISION), ["tile_x", "tile_y"]),
-        _long("dropoff_heatmap", geo.heatmap(recent, "dropoff", HEATMAP_PANEL_PRECISION), ["tile_x", "tile_y"]),
-        _long("passenger_distribution", metrics.passenger_distribution(recent), ["passenger_count"], share="share"),
-        _long("vendor_counts", metrics.trips_per_vendor(recent), ["vendor_id"]),
-    ] + _map_layers(recent, TRIP_MAP_PANEL_PRECISION, "trip_map_")
-    return _union(frames)
+    return panels.dashboard_panels(recent_slice(_stores(spark, data_dir), filters.DASHBOARD_SPAN))
 
 
 def trip_map_refresh(spark, data_dir):
     """The saved trip map opened alone: points or clusters and flows, last fifteen minutes."""
-    recent = recent_slice(spark, data_dir, filters.MAP_SPAN)
-    return _union(_map_layers(recent, SAVED_MAP_PRECISION))
+    recent = recent_slice(_stores(spark, data_dir), filters.MAP_SPAN)
+    return panels.together(panels.map_panels(recent, panels.SAVED_MAP_PRECISION))
+
+
+def ingest_to_dashboard(spark, data_dir):
+    """Store the topic's accepted messages, then draw the dashboard from the store that the ingest wrote.
+
+    The store is partitioned by arrival date, so the panels open the latest days only.
+    """
+    path = stream_jobs.run_ingest(spark, data_dir, [ingest.TRIP_SINK, ingest.QUARANTINE_SINK])[ingest.TRIP_SINK]
+    return panels.dashboard_panels(recent_slice(ingest.read_store(spark, path, ingest.TRIP_SINK), filters.DASHBOARD_SPAN))

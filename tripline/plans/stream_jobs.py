@@ -19,7 +19,7 @@ from tripline.streaming import ingest, live
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run_ingest(spark: SparkSession, data_dir: str, sink_names) -> dict:
+def run_ingest(spark: SparkSession, data_dir: str, sink_names) -> dict:
     use_utc(spark)
     base = run_dir(spark, "ingest")
     sinks = {name: f"{base}/{name}" for name in sink_names}
@@ -31,18 +31,18 @@ def _run_ingest(spark: SparkSession, data_dir: str, sink_names) -> dict:
 
 def stream_trip_ingest(spark, data_dir):
     """Decode the topic as a stream, append accepted trips to the trip store, quarantine the rest."""
-    sinks = _run_ingest(spark, data_dir, [ingest.TRIP_SINK, ingest.QUARANTINE_SINK])
+    sinks = run_ingest(spark, data_dir, [ingest.TRIP_SINK, ingest.QUARANTINE_SINK])
     return ingest.read_sink(spark, sinks[ingest.TRIP_SINK], ingest.TRIP_SINK)
 
 
 def stream_duration_ingest(spark, data_dir):
-    sinks = _run_ingest(spark, data_dir, [ingest.DURATION_SINK, ingest.QUARANTINE_SINK])
+    sinks = run_ingest(spark, data_dir, [ingest.DURATION_SINK, ingest.QUARANTINE_SINK])
     return ingest.read_sink(spark, sinks[ingest.DURATION_SINK], ingest.DURATION_SINK)
 
 
 def stream_fanout_sinks(spark, data_dir):
     """One stream feeding both stores; returns how many rows each holds."""
-    sinks = _run_ingest(spark, data_dir, [ingest.TRIP_SINK, ingest.DURATION_SINK, ingest.QUARANTINE_SINK])
+    sinks = run_ingest(spark, data_dir, [ingest.TRIP_SINK, ingest.DURATION_SINK, ingest.QUARANTINE_SINK])
     counts = [ingest.read_sink(spark, sinks[name], name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("sink"), "row_count")
               for name in (ingest.TRIP_SINK, ingest.DURATION_SINK)]
@@ -92,25 +92,13 @@ def live_trip_flows(spark, data_dir):
 
 
 def stream_live_metrics(spark, data_dir):
-    """All live panels from one stream, as one long table (panel, window, key, count, share)."""
-    out = _run_panels(spark, data_dir, live.PANELS)
-    frames = {p: live.rollup_windows(live.read_partials(spark, out, p)) for p in live.PANELS}
-    shaped = {
-        "duration_histogram": live.live_duration_histogram(frames["duration_histogram"]),
-        "passenger_distribution": live.live_passenger_distribution(frames["passenger_distribution"]),
-        "vendor_counts": live.live_vendor_counts(frames["vendor_counts"]),
-        "pickup_heatmap": live.live_heatmap(frames["pickup_heatmap"]),
-        "dropoff_heatmap": live.live_heatmap(frames["dropoff_heatmap"]),
-        "trip_flows": live.live_trip_flows(frames["trip_flows"]),
-    }
-    long = None
-    for panel, df in shaped.items():
-        key_cols = [c for c in df.columns if c not in ("window_start", "window_end", "trip_count", "share")]
-        share = F.col("share") if "share" in df.columns else F.lit(None).cast("double")
-        part = df.select(F.lit(panel).alias("panel"), "window_start", "window_end",
-                         F.to_json(F.struct(*key_cols)).alias("key"), "trip_count", share.alias("share"))
-        long = part if long is None else long.unionByName(part)
-    return long
+    """The dashboard's panels in every trailing window, from one stream, as one long table."""
+    return live.all_window_panels(spark, _run_panels(spark, data_dir, live.PANELS))
+
+
+def current_live_panels(spark, data_dir, now=None):
+    """The dashboard in the current window, read from the live counts of that window alone."""
+    return live.window_panels(spark, _run_panels(spark, data_dir, live.PANELS), now)
 
 
 def stream_hourly_avg_duration(spark, data_dir):

@@ -118,6 +118,28 @@ def publish_to_files(messages: DataFrame, path: str) -> None:
     messages.select("value").write.text(path)
 
 
+def publish_in_order(messages: DataFrame, path: str) -> DataFrame:
+    """Offline publishing as one topic partition (new folder): offsets follow the rows' order, from 0.
+
+    `messages` must be sorted.  Each task numbers its own rows and adds the row counts of the tasks before
+    it, so no task holds the whole topic.  The rows are stored under `path` and returned as the topic.
+    """
+    spark = messages.sparkSession
+    task = F.shiftright("place", 33)
+    messages.select("value", F.monotonically_increasing_id().alias("place")).write.parquet(f"{path}/sorted")
+    placed = spark.read.schema("value string, place long").parquet(f"{path}/sorted")
+    before, starts = 0, {}
+    for row in placed.groupBy(task.alias("task")).count().orderBy("task").collect():
+        starts[row.task], before = before, before + row["count"]
+    counts = spark.createDataFrame(list(starts.items()), "task long, start long")
+    offset = F.col("start") + F.col("place").bitwiseAND((1 << 33) - 1)
+    # One small row for each task that sorted.
+    numbered = placed.join(F.broadcast(counts), task == F.col("task")).select(
+        F.lit(0).alias("feed_partition"), offset.alias("feed_offset"), F.current_timestamp().alias("arrival_ts"), F.col("value").alias("payload"))
+    numbered.write.parquet(f"{path}/topic")
+    return spark.read.schema(schemas.TOPIC).parquet(f"{path}/topic")
+
+
 def topic_from_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = "trip_msg",
                      starting_offsets: str = "latest", **options) -> DataFrame:
     """A Kafka topic as a stream of (feed_partition, feed_offset, arrival_ts, payload).

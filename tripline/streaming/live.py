@@ -4,27 +4,39 @@ Trailing two-minute windows that slide every two seconds put every trip in
 60 windows.  Expanding each trip 60 times does not scale, so the stream
 keeps counts per two-second *pane* instead: each micro-batch aggregates its
 own rows into (pane, key) partial counts and appends them to a Parquet
-folder partitioned by batch id.  A window is the sum of the 60 panes it
-covers, so the rollup expands each partial row (not each trip) into its 60
-windows and adds them up in one grouped aggregate.
+folder partitioned by hour of arrival and batch id.  A window is the sum of the
+60 panes it covers.
+
+`window_panels` shows one window, by default the current one.  It opens only the hours that
+the window touches, so a refresh costs the same however long the stream has run.
+`rollup_windows` gives every window: it expands each partial row (not each trip) into its
+60 windows and adds them up in one grouped aggregate.
 
 No watermark is used: a trip counts in its windows however late it arrives,
 and the checkpoint plus the per-batch overwrite make a restart continue the
 same counts without gaps or double counting.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.functions.tiles import tile_x, tile_y
 from tripline.functions.times import utc_hour_start
-from tripline.operators.geo import with_point
+from tripline.operators import panels as dashboard
+from tripline.operators.filters import SAVED_VIEW_BOX, in_box, utc_micros
+from tripline.operators.geo import points_or_clusters, with_point
+from tripline.session import time_statistics
 
 WINDOW_SECONDS = 120
 SLIDE_SECONDS = 2
-HEATMAP_PRECISION = 13
-FLOW_PRECISION = 13
+SECOND = 1_000_000
+# Tiles are counted at the finest precision that a panel shows; coarser ones are made of them.
+FINEST = {"pickup_heatmap": dashboard.HEATMAP_PRECISION, "dropoff_heatmap": dashboard.HEATMAP_PRECISION,
+          "trip_flows": dashboard.TRIP_MAP_PRECISION}
+PRECISION = 13
 
 
 def _pane_start(ts: Column, slide: int) -> Column:
@@ -40,7 +52,7 @@ def prepare_batch(trips: DataFrame, slide: int = SLIDE_SECONDS) -> DataFrame:
     """
     rows = trips.where(F.col("create_time").isNotNull()).select(
         _pane_start(F.col("create_time"), slide).alias("pane_start"), "trip_duration", "passenger_count",
-        "vendor_id", "pickup_location", "dropoff_location")
+        "vendor_id", "pickup_location", "dropoff_location", "id")
     rows = with_point(rows, "pickup", "p_lon", "p_lat")
     return with_point(rows, "dropoff", "d_lon", "d_lat").drop("pickup_location", "dropoff_location")
 
@@ -57,19 +69,23 @@ def _panel_keys(rows: DataFrame, panel: str) -> DataFrame:
     if panel in ("pickup_heatmap", "dropoff_heatmap"):
         lon, lat = ("p_lon", "p_lat") if panel == "pickup_heatmap" else ("d_lon", "d_lat")
         return rows.where(F.col(lon).isNotNull()).select(
-            "pane_start", tile_x(F.col(lon), HEATMAP_PRECISION).alias("tile_x"),
-            tile_y(F.col(lat), HEATMAP_PRECISION).alias("tile_y"))
+            "pane_start", tile_x(F.col(lon), FINEST[panel]).alias("tile_x"), tile_y(F.col(lat), FINEST[panel]).alias("tile_y"))
+    if panel in ("pickup_points", "dropoff_points"):
+        lon, lat = ("p_lon", "p_lat") if panel == "pickup_points" else ("d_lon", "d_lat")
+        return rows.where(F.col(lon).isNotNull()).select("pane_start", "id", F.col(lon).alias("lon"), F.col(lat).alias("lat"))
+    if panel == "arrivals":
+        return rows.select("pane_start")
     if panel == "trip_flows":
         pts = rows.where(F.col("p_lon").isNotNull() & F.col("d_lon").isNotNull())
         return pts.select("pane_start", F.col("d_lon").alias("dest_lon"), F.col("d_lat").alias("dest_lat"),
-                          tile_x(F.col("p_lon"), FLOW_PRECISION).alias("tile_x"),
-                          tile_y(F.col("p_lat"), FLOW_PRECISION).alias("tile_y"),
+                          tile_x(F.col("p_lon"), FINEST[panel]).alias("tile_x"),
+                          tile_y(F.col("p_lat"), FINEST[panel]).alias("tile_y"),
                           F.col("p_lon").alias("slon"), F.col("p_lat").alias("slat"))
     raise ValueError(f"unknown panel {panel!r}")
 
 
 PANELS = ["duration_histogram", "passenger_distribution", "vendor_counts", "pickup_heatmap",
-          "dropoff_heatmap", "trip_flows"]
+          "dropoff_heatmap", "trip_flows", "pickup_points", "dropoff_points", "arrivals"]
 
 
 def partials_of(rows: DataFrame, panel: str) -> DataFrame:
@@ -87,14 +103,20 @@ def pane_partials(batch: DataFrame, panel: str, slide: int = SLIDE_SECONDS) -> D
     return partials_of(prepare_batch(batch, slide), panel)
 
 
+def _hour(time: Column) -> Column:
+    """Hours since 1970 UTC, by which partial counts are partitioned."""
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
 def write_panels(trips: DataFrame, batch_id: int, out_dir: str, panels=PANELS, slide: int = SLIDE_SECONDS) -> None:
     """Write a batch's partial counts of each panel, replacing those of an earlier try."""
     rows = prepare_batch(trips, slide).persist()
     try:
         for panel in panels:
-            (partials_of(rows, panel).withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{out_dir}/{panel}"))
+            with time_statistics(trips.sparkSession):
+                (partials_of(rows, panel).withColumn("arrival_hour", _hour(F.col("pane_start"))).withColumn("batch_id", F.lit(batch_id))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("arrival_hour", "batch_id").parquet(f"{out_dir}/{panel}"))
     finally:
         rows.unpersist()
 
@@ -141,9 +163,81 @@ def rollup_windows(partials: DataFrame, window_seconds: int = WINDOW_SECONDS,
     return out.select("window_start", end.alias("window_end"), *keys, "trip_count", *sums)
 
 
-def read_partials(spark: SparkSession, out_dir: str, panel: str) -> DataFrame:
+def read_partials(spark: SparkSession, out_dir: str, panel: str, precision: int = PRECISION, start: int | None = None) -> DataFrame:
+    """A panel's partial counts, with tiles of the given precision.
+
+    With `start`, in microseconds since 1970, only the panes of the window that starts then are read.
+    """
     schema = pane_partials(spark.createDataFrame([], schemas.TRIP_STORE), panel).schema
-    return spark.read.schema(schema).parquet(f"{out_dir}/{panel}")
+    partials = spark.read.schema(schema.add("arrival_hour", "long", True)).parquet(f"{out_dir}/{panel}")
+    if start is not None:
+        end = start + WINDOW_SECONDS * SECOND
+        partials = partials.where(F.col("arrival_hour").between(start // (3600 * SECOND), (end - 1) // (3600 * SECOND))).where(
+            (F.col("pane_start") >= F.timestamp_micros(F.lit(start))) & (F.col("pane_start") < F.timestamp_micros(F.lit(end))))
+    coarser = FINEST.get(panel, precision) - precision
+    tiles = {c: F.shiftright(c, coarser) for c in ("tile_x", "tile_y") if c in partials.columns}
+    return partials.drop("arrival_hour", "batch_id").withColumns(tiles)
+
+
+def current_window(spark: SparkSession, out_dir: str, now: dt.datetime | None = None) -> int | None:
+    """Where the first of all windows that hold `now` starts, in microseconds since 1970.
+
+    `now` is by default the latest arrival, for which only the latest hour is read; None if there is none.
+    """
+    slide = SLIDE_SECONDS * SECOND
+    if now is not None:
+        return utc_micros(now) // slide * slide - WINDOW_SECONDS * SECOND + slide
+    arrivals = spark.read.schema("pane_start timestamp, arrival_hour long").parquet(f"{out_dir}/arrivals")
+    hour = arrivals.agg(F.max("arrival_hour")).first()[0]
+    latest = arrivals.where(F.col("arrival_hour") == hour).agg(F.unix_micros(F.max("pane_start"))).first()[0] if hour is not None else None
+    return None if latest is None else latest - WINDOW_SECONDS * SECOND + slide
+
+
+def one_window(partials: DataFrame, start: int) -> DataFrame:
+    """The partial counts of one window's panes added up, in the form of `rollup_windows`."""
+    sums = [c for c in partials.columns if c.startswith("sum_") or c == "trip_count"]
+    keys = [c for c in partials.columns if c not in ("pane_start", *sums)]
+    bounds = [F.timestamp_micros(F.lit(t)).alias(c) for c, t in (("window_start", start), ("window_end", start + WINDOW_SECONDS * SECOND))]
+    added = partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    return added.where("trip_count > 0").select(*bounds, *keys, *sums)
+
+
+def live_points(windows: DataFrame, max_points: int = 10_000, one: bool = False) -> DataFrame:
+    """Per window: its points in the saved view, or tile clusters where there are more than `max_points`."""
+    inside = windows.where(in_box(F.col("lon"), F.col("lat"), SAVED_VIEW_BOX))
+    each = inside.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("trip_count").cast("int")))).drop("trip_count", "_copy")
+    return points_or_clusters(each, dashboard.TRIP_MAP_PRECISION, max_points, ["window_start", "window_end"], few_groups=one)
+
+
+def panel_rows(windows: dict[str, DataFrame], one: bool = False) -> DataFrame:
+    """The dashboard's panels from the counts of each panel per window, as one long table with the window in front."""
+    charts = {
+        "duration_histogram": live_duration_histogram(windows["duration_histogram"]),
+        "pickup_heatmap": live_heatmap(windows["pickup_heatmap"]),
+        "dropoff_heatmap": live_heatmap(windows["dropoff_heatmap"]),
+        "passenger_distribution": live_passenger_distribution(windows["passenger_distribution"]),
+        "vendor_counts": live_vendor_counts(windows["vendor_counts"]),
+        "trip_map_pickup_points": live_points(windows["pickup_points"], one=one),
+        "trip_map_dropoff_points": live_points(windows["dropoff_points"], one=one),
+        "trip_map_flows": live_trip_flows(windows["trip_flows"]),
+    }
+    return dashboard.together([dashboard.as_rows(name, chart, "window_start", "window_end") for name, chart in charts.items()])
+
+
+def window_panels(spark: SparkSession, out_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """The dashboard for one window: the first of those that hold `now`, by default the latest arrival.
+
+    Equals the panels over the window's trips.  A window without trips gives no rows, and any earlier
+    window can be shown by its `now`.
+    """
+    start = current_window(spark, out_dir, now)
+    windows = {p: one_window(read_partials(spark, out_dir, p, FINEST.get(p, PRECISION), start or 0), start or 0) for p in PANELS}
+    return panel_rows(windows, one=True)
+
+
+def all_window_panels(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The dashboard for every window since the start of the stream."""
+    return panel_rows({p: rollup_windows(read_partials(spark, out_dir, p, FINEST.get(p, PRECISION))) for p in PANELS})
 
 
 def live_duration_histogram(windows: DataFrame) -> DataFrame:
