@@ -11,6 +11,7 @@ from tripline import schemas
 from tripline.functions.durations import clock_seconds
 from tripline.functions.times import normalize_date_text
 from tripline.functions.wkt import point_lon_lat
+from tripline.operators import transforms
 from tripline.operators.filters import recent_trips
 from tripline.sources import messages
 from tripline.streaming import ingest, live
@@ -78,3 +79,11 @@ def test_panel_counts_equal_the_store_after_a_retried_batch(spark, scratch, odd_
     stored = ingest.read_sink(spark, store, ingest.TRIP_SINK).where("create_time is not null").count()
     counted = live.read_partials(spark, panels, "vendor_counts").agg(F.sum("trip_count")).first()[0]
     assert stored == counted > 0
+
+
+def test_serving_points_have_no_spaces_inside(spark):
+    points = ["POINT(1 2)", "POINT  (1.5  -2e1)", "point(1 2)", "POINT( 1 2)", "POINT(1 2 )", "POINT(1 2)\n", "POINT(181 2)", None]
+    trips = spark.createDataFrame([(str(i), p) for i, p in enumerate(points)], "id string, pickup_location string")
+    trips = trips.select(*[F.col(f.name) if f.name in trips.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TRIP_STORE])
+    accepted = {int(r.id) for r in transforms.conform_to_serving_schema(trips).where("accepted").collect()}
+    assert accepted == {0, 1, 7}

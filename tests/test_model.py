@@ -55,3 +55,12 @@ def test_saved_model_scores_like_the_fitted_one(spark, sf001, scratch):
     a = model.score_trips(fitted, trips).orderBy("hour_feature", "label").collect()
     b = model.score_trips(PipelineModel.load(f"{scratch}/model"), trips).orderBy("hour_feature", "label").collect()
     assert a == b
+
+
+def test_a_store_without_usable_rows_has_no_model(spark):
+    trips = spark.createDataFrame([(None, None)], "pickup_datetime timestamp, trip_duration int")
+    fitted = model.fit_duration_model(trips)
+    assert fitted is None
+    assert [tuple(r) for r in model.model_summary(fitted, model.training_rows(trips)).collect()] == [(None, None, 0)]
+    scored = model.score_trips(fitted, trips)
+    assert scored.columns == ["hour_feature", "label", "probability", "prediction"] and scored.count() == 0

@@ -10,6 +10,9 @@ _NUMBER = r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 # spaces, latitude, optional spaces, `)`; `POINT` in any letter case.
 POINT_PATTERN = r"^(?i:POINT) *\( *" + _NUMBER + " +" + _NUMBER + r" *\)\z"
 
+# What the serving tables' point field takes: no spaces inside the parentheses, capitals only.
+SERVING_POINT_PATTERN = r"^POINT *\(" + _NUMBER + " +" + _NUMBER + r"\)\z"
+
 
 def wkt_point(lon: Column, lat: Column) -> Column:
     """`POINT(lon lat)`, longitude first; NULL when either coordinate is NULL.

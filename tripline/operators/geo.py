@@ -22,7 +22,7 @@ VIEW_GRID_DEGREES = 1.0
 
 
 def with_point(trips: DataFrame, which: str, lon: str = "lon", lat: str = "lat",
-               column: str = None) -> DataFrame:
+               column: str = None, pattern: str = POINT_PATTERN) -> DataFrame:
     """Add the coordinates of the pickup or dropoff point; NULL when not valid.
 
     The point text is matched once per row: the two extracted numbers come
@@ -32,8 +32,8 @@ def with_point(trips: DataFrame, which: str, lon: str = "lon", lat: str = "lat",
     """
     text = F.col(column or f"{which}_location")
     raw = trips.select("*", F.inline(F.array(F.struct(
-        F.regexp_extract(text, POINT_PATTERN, 1).try_cast("double").alias("_raw_lon"),
-        F.regexp_extract(text, POINT_PATTERN, 2).try_cast("double").alias("_raw_lat")))))
+        F.regexp_extract(text, pattern, 1).try_cast("double").alias("_raw_lon"),
+        F.regexp_extract(text, pattern, 2).try_cast("double").alias("_raw_lat")))))
     ok = F.col("_raw_lon").between(-180.0, 180.0) & F.col("_raw_lat").between(-90.0, 90.0)
     return (raw.withColumn(lon, F.when(ok, F.col("_raw_lon"))).withColumn(lat, F.when(ok, F.col("_raw_lat")))
             .drop("_raw_lon", "_raw_lat"))

@@ -38,9 +38,11 @@ def assemble_features(trips: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> D
     return vec.select(vector_to_array("features").alias("features"), "label")
 
 
-def fit_duration_model(trips: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> PipelineModel:
-    """Unregularized maximum-likelihood fit on the weighted (hour, label) counts."""
-    return _fit(_weighted(trips, threshold))
+def fit_duration_model(trips: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> PipelineModel | None:
+    """Unregularized maximum-likelihood fit on the weighted (hour, label) counts; None without training rows."""
+    counts = _weighted(trips, threshold)
+    weighted = trips.sparkSession.createDataFrame(counts.collect(), counts.schema)
+    return None if weighted.isEmpty() else _fit(weighted)
 
 
 def _weighted(trips: DataFrame, threshold: int) -> DataFrame:
@@ -56,17 +58,22 @@ def _fit(weighted: DataFrame) -> PipelineModel:
     return Pipeline(stages=[_assembler(), lr]).fit(weighted)
 
 
-def model_summary(model: PipelineModel, rows_used: DataFrame) -> DataFrame:
-    """One row: coefficient, intercept and the number of training rows."""
-    lr = model.stages[-1]
+def model_summary(model: PipelineModel | None, rows_used: DataFrame) -> DataFrame:
+    """One row: coefficient, intercept (NULL without a model) and the number of training rows."""
+    lr = model.stages[-1] if model else None
+    fitted = {"coefficient": lr and float(lr.coefficients[0]), "intercept": lr and float(lr.intercept)}
     return rows_used.agg(F.count(F.lit(1)).alias("rows_used")).select(
-        F.lit(float(lr.coefficients[0])).alias("coefficient"),
-        F.lit(float(lr.intercept)).alias("intercept"), "rows_used")
+        *[F.lit(value).cast("double").alias(name) for name, value in fitted.items()], "rows_used")
 
 
-def score_trips(model: PipelineModel, trips: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """hour_feature, label, the fitted probability of a long trip and the predicted class."""
+def score_trips(model: PipelineModel | None, trips: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """hour_feature, label, the fitted probability of a long trip and the predicted class.
+
+    Without training rows there is no model and nothing to score.
+    """
     rows = training_rows(trips, threshold)
+    if model is None:
+        return rows.limit(0).select("hour_feature", "label", F.lit(0.0).alias("probability"), F.lit(0).alias("prediction"))
     scored = model.transform(rows)
     p = vector_to_array("probability")[1]
     return scored.select("hour_feature", "label", p.alias("probability"),

@@ -11,10 +11,11 @@ def assemble_features(spark, data_dir):
 
 
 def _fit_and_save(spark, trips):
-    """Fit the model and save it for later scoring; returns the fitted model."""
+    """Fit the model and save it for later scoring; returns it, or None if there was nothing to learn from."""
     path = run_dir(spark, "duration_model")
     fitted = model.fit_duration_model(trips)
-    fitted.write().save(path)
+    if fitted:
+        fitted.write().save(path)
     return fitted
 
 

@@ -48,12 +48,14 @@ def parse_messages(topic: DataFrame, payload: str = "payload") -> DataFrame:
     msg = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
     parsed = topic.select(*topic.columns, msg.alias("_msg"))
     trimmed = F.btrim(text, F.lit(" \t\n\r"))
-    # The parser stops after the first value, so text behind it must be ruled out: inside
-    # brackets the payload has to be one element, and as a field it has to close its braces.
+    # The parser stops after the first value, so text behind it must be ruled out.  If the first closing brace
+    # ends the payload, there is none.  Otherwise, inside brackets the payload has to be one element, and as a
+    # field it has to close its braces.
     options = {k: v for k, v in _JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
     one_value = ((F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)) == 1)
                  & F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), "m string", options).m.isNotNull())
-    is_object = (trimmed.startswith("{") & trimmed.endswith("}") & one_value
+    ends = F.locate("}", trimmed) == F.char_length(trimmed)
+    is_object = (trimmed.startswith("{") & trimmed.endswith("}") & F.when(ends, F.lit(True)).otherwise(one_value)
                  & F.col("_msg").isNotNull() & F.col(f"_msg.{_CORRUPT}").isNull())
     checked = [F.coalesce(is_object, F.lit(False)).alias("_object")]
     for f in schemas.MESSAGE_FIELDS:

@@ -27,7 +27,7 @@ from tripline.functions.tiles import tile_x, tile_y
 from tripline.functions.times import utc_hour_start
 from tripline.operators import panels as dashboard
 from tripline.operators.filters import SAVED_VIEW_BOX, in_box, utc_micros
-from tripline.operators.geo import points_or_clusters, with_point
+from tripline.operators.geo import BROADCAST_ROW_LIMIT, points_or_clusters, with_point
 from tripline.session import time_statistics
 
 WINDOW_SECONDS = 120
@@ -202,14 +202,14 @@ def one_window(partials: DataFrame, start: int) -> DataFrame:
     return added.where("trip_count > 0").select(*bounds, *keys, *sums)
 
 
-def live_points(windows: DataFrame, max_points: int = 10_000, one: bool = False) -> DataFrame:
+def live_points(windows: DataFrame, max_points: int = 10_000, few_windows: bool = False) -> DataFrame:
     """Per window: its points in the saved view, or tile clusters where there are more than `max_points`."""
     inside = windows.where(in_box(F.col("lon"), F.col("lat"), SAVED_VIEW_BOX))
     each = inside.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("trip_count").cast("int")))).drop("trip_count", "_copy")
-    return points_or_clusters(each, dashboard.TRIP_MAP_PRECISION, max_points, ["window_start", "window_end"], few_groups=one)
+    return points_or_clusters(each, dashboard.TRIP_MAP_PRECISION, max_points, ["window_start", "window_end"], few_groups=few_windows)
 
 
-def panel_rows(windows: dict[str, DataFrame], one: bool = False) -> DataFrame:
+def panel_rows(windows: dict[str, DataFrame], few_windows: bool = False) -> DataFrame:
     """The dashboard's panels from the counts of each panel per window, as one long table with the window in front."""
     charts = {
         "duration_histogram": live_duration_histogram(windows["duration_histogram"]),
@@ -217,8 +217,8 @@ def panel_rows(windows: dict[str, DataFrame], one: bool = False) -> DataFrame:
         "dropoff_heatmap": live_heatmap(windows["dropoff_heatmap"]),
         "passenger_distribution": live_passenger_distribution(windows["passenger_distribution"]),
         "vendor_counts": live_vendor_counts(windows["vendor_counts"]),
-        "trip_map_pickup_points": live_points(windows["pickup_points"], one=one),
-        "trip_map_dropoff_points": live_points(windows["dropoff_points"], one=one),
+        "trip_map_pickup_points": live_points(windows["pickup_points"], few_windows=few_windows),
+        "trip_map_dropoff_points": live_points(windows["dropoff_points"], few_windows=few_windows),
         "trip_map_flows": live_trip_flows(windows["trip_flows"]),
     }
     return dashboard.together([dashboard.as_rows(name, chart, "window_start", "window_end") for name, chart in charts.items()])
@@ -232,12 +232,13 @@ def window_panels(spark: SparkSession, out_dir: str, now: dt.datetime | None = N
     """
     start = current_window(spark, out_dir, now)
     windows = {p: one_window(read_partials(spark, out_dir, p, FINEST.get(p, PRECISION), start or 0), start or 0) for p in PANELS}
-    return panel_rows(windows, one=True)
+    return panel_rows(windows, few_windows=True)
 
 
 def all_window_panels(spark: SparkSession, out_dir: str) -> DataFrame:
     """The dashboard for every window since the start of the stream."""
-    return panel_rows({p: rollup_windows(read_partials(spark, out_dir, p, FINEST.get(p, PRECISION))) for p in PANELS})
+    windows = {p: rollup_windows(read_partials(spark, out_dir, p, FINEST.get(p, PRECISION))) for p in PANELS}
+    return panel_rows(windows, few_windows=windows["arrivals"].count() <= BROADCAST_ROW_LIMIT)
 
 
 def live_duration_histogram(windows: DataFrame) -> DataFrame:
