@@ -12,7 +12,7 @@ from tripline import schemas
 from tripline.functions.wkt import POINT_PATTERN
 from tripline.sources import messages, serving
 from tripline.streaming import live
-from tripline.operators import filters, geo, metrics, model, quality, transforms
+from tripline.operators import filters, geo, metrics, model, quality, transforms, travel
 from tripline.plans import feed_jobs, model_jobs, raw_jobs, store_jobs, stream_jobs
 
 TABLES = ["trip_data_full", "trip_duration_docs", "trip_data_archive", "map_views", "raw_trips", "trip_msg"]
@@ -38,6 +38,7 @@ CASES = [
     (store_jobs.union_trip_indexes, metrics.UNION_TRIP_INDEXES_SQL),
     (store_jobs.all_indexes_duration_histogram, metrics.ALL_INDEXES_DURATION_HISTOGRAM_SQL),
     (store_jobs.viewport_filter, geo.VIEWPORT_FILTER_SQL),
+    (store_jobs.travel_times, travel.TRAVEL_TIMES_SQL),
     (store_jobs.repeated_trips, quality.REPEATED_TRIPS_SQL),
     (store_jobs.pickup_clusters, geo.PICKUP_CLUSTERS_SQL),
     (store_jobs.dropoff_clusters, geo.DROPOFF_CLUSTERS_SQL),

@@ -100,6 +100,19 @@ def test_stream_hourly_average_equals_batch(spark, scratch, odd_dir):
         assert (a[r.pickup_hour] is None and r.avg_duration is None) or a[r.pickup_hour] == pytest.approx(r.avg_duration)
 
 
+def test_hourly_average_is_read_from_its_last_snapshot(spark, scratch, odd_dir):
+    store = spark.read.schema(schemas.TRIP_STORE).parquet(f"{odd_dir}/trip_data_full.parquet")
+    _stage(store, f"{scratch}/store", files=5)
+    stream = spark.readStream.schema(schemas.TRIP_STORE).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/store")
+    live.start_hourly_avg_duration(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger=NOW, snapshot_every=2).awaitTermination()
+    got = live.read_hourly_avg_duration(spark, f"{scratch}/out")
+    assert _rows(got, ["pickup_hour", "avg_duration", "trip_count"]) == _rows(metrics.hourly_avg_duration(store), ["pickup_hour", "avg_duration", "trip_count"])
+    snapshots = spark.read.parquet(f"{scratch}/out/snapshots")
+    assert {r.batch_id for r in snapshots.select("batch_id").distinct().collect()} == {1, 3}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "(batch_id" in plan.split("PartitionFilters: [")[1]
+
+
 def test_continuous_ingest_picks_up_new_files_across_a_restart(spark, scratch, odd_dir):
     topic = spark.read.schema(schemas.TOPIC).parquet(f"{odd_dir}/trip_msg.parquet")
     parts = topic.randomSplit([1.0, 1.0, 1.0], seed=7)

@@ -190,24 +190,24 @@ def points_or_clusters(points: DataFrame, precision, max_points: int, keys: list
 _SQL_POINT = r"^(?i:POINT) *\( *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) +([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *\)$"
 
 
-def _sql_points(column: str, alias: str) -> str:
+def sql_points(column: str, alias: str) -> str:
     return (f"TRY_CAST(regexp_extract({column}, '{_SQL_POINT}', 1) AS DOUBLE) AS {alias}_lon, "
             f"TRY_CAST(regexp_extract({column}, '{_SQL_POINT}', 2) AS DOUBLE) AS {alias}_lat")
 
 
-def _sql_tile_x(lon: str, n: int = 8192) -> str:
+def sql_tile_x(lon: str, n: int = 8192) -> str:
     return f"CAST(least(greatest(floor(({lon} + 180) / 360 * {n}), 0), {n - 1}) AS INTEGER)"
 
 
-def _sql_tile_y(lat: str, n: int = 8192) -> str:
+def sql_tile_y(lat: str, n: int = 8192) -> str:
     la = f"radians(least(greatest({lat}, -{85.05112878}), {85.05112878}))"
     return f"CAST(least(greatest(floor((1 - ln(tan({la}) + 1 / cos({la})) / pi()) / 2 * {n}), 0), {n - 1}) AS INTEGER)"
 
 
 def _heatmap_sql(which: str) -> str:
     return f"""
-WITH p AS (SELECT {_sql_points(which + '_location', 'p')} FROM trip_data_full)
-SELECT {_sql_tile_x('p_lon')} AS tile_x, {_sql_tile_y('p_lat')} AS tile_y, count(*) AS trip_count
+WITH p AS (SELECT {sql_points(which + '_location', 'p')} FROM trip_data_full)
+SELECT {sql_tile_x('p_lon')} AS tile_x, {sql_tile_y('p_lat')} AS tile_y, count(*) AS trip_count
 FROM p WHERE p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90 GROUP BY 1, 2
 """
 
@@ -216,9 +216,9 @@ PICKUP_HEATMAP_SQL = _heatmap_sql("pickup")
 DROPOFF_HEATMAP_SQL = _heatmap_sql("dropoff")
 
 CELL_FLOWS_SQL = f"""
-WITH p AS (SELECT {_sql_points('pickup_location', 's')}, {_sql_points('dropoff_location', 'd')} FROM trip_data_full)
-SELECT {_sql_tile_x('s_lon')} AS src_x, {_sql_tile_y('s_lat')} AS src_y,
-       {_sql_tile_x('d_lon')} AS dest_x, {_sql_tile_y('d_lat')} AS dest_y, count(*) AS trip_count
+WITH p AS (SELECT {sql_points('pickup_location', 's')}, {sql_points('dropoff_location', 'd')} FROM trip_data_full)
+SELECT {sql_tile_x('s_lon')} AS src_x, {sql_tile_y('s_lat')} AS src_y,
+       {sql_tile_x('d_lon')} AS dest_x, {sql_tile_y('d_lat')} AS dest_y, count(*) AS trip_count
 FROM p
 WHERE s_lon BETWEEN -180 AND 180 AND s_lat BETWEEN -90 AND 90
   AND d_lon BETWEEN -180 AND 180 AND d_lat BETWEEN -90 AND 90
@@ -230,7 +230,7 @@ RECENT_PICKUP_HEATMAP_SQL = recent_sql(PICKUP_HEATMAP_SQL, minutes=15)
 RECENT_DROPOFF_HEATMAP_SQL = recent_sql(DROPOFF_HEATMAP_SQL, minutes=15)
 
 VIEWPORT_FILTER_SQL = f"""
-WITH p AS (SELECT *, {_sql_points('pickup_location', 'v')} FROM trip_data_full)
+WITH p AS (SELECT *, {sql_points('pickup_location', 'v')} FROM trip_data_full)
 SELECT create_time, id, vendor_id, pickup_datetime, dropoff_datetime, passenger_count,
        pickup_location, dropoff_location, store_and_fwd_flag, trip_duration
 FROM p
@@ -244,7 +244,7 @@ def _cluster_sql(which: str, box=SAVED_VIEW_BOX, precision: int = 13, max_points
     n = 2 ** precision
     west, south, east, north = box
     return f"""
-WITH p AS (SELECT id, {_sql_points(which + '_location', 'p')} FROM trip_data_full),
+WITH p AS (SELECT id, {sql_points(which + '_location', 'p')} FROM trip_data_full),
 v AS (SELECT * FROM p WHERE p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90
       AND p_lon BETWEEN {west} AND {east} AND p_lat BETWEEN {south} AND {north}),
 c AS (SELECT count(*) AS matches FROM v)
@@ -252,7 +252,7 @@ SELECT 'point' AS kind, id, CAST(NULL AS INTEGER) AS tile_x, CAST(NULL AS INTEGE
        p_lon AS lon, p_lat AS lat, CAST(1 AS BIGINT) AS trip_count
 FROM v WHERE (SELECT matches FROM c) <= {max_points}
 UNION ALL
-SELECT 'cluster', NULL, {_sql_tile_x('p_lon', n)}, {_sql_tile_y('p_lat', n)}, avg(p_lon), avg(p_lat), count(*)
+SELECT 'cluster', NULL, {sql_tile_x('p_lon', n)}, {sql_tile_y('p_lat', n)}, avg(p_lon), avg(p_lat), count(*)
 FROM v WHERE (SELECT matches FROM c) > {max_points} GROUP BY 3, 4
 """
 
@@ -264,11 +264,11 @@ DROPOFF_CLUSTERS_SQL = _cluster_sql("dropoff")
 def _flows_sql(precision: int = 13, max_dests: int = 100, max_sources: int = 500) -> str:
     n = 2 ** precision
     return f"""
-WITH p AS (SELECT {_sql_points('pickup_location', 's')}, {_sql_points('dropoff_location', 'd')} FROM trip_data_full),
+WITH p AS (SELECT {sql_points('pickup_location', 's')}, {sql_points('dropoff_location', 'd')} FROM trip_data_full),
 v AS (SELECT * FROM p WHERE s_lon BETWEEN -180 AND 180 AND s_lat BETWEEN -90 AND 90
       AND d_lon BETWEEN -180 AND 180 AND d_lat BETWEEN -90 AND 90),
 dests AS (SELECT d_lon, d_lat FROM v GROUP BY 1, 2 ORDER BY count(*) DESC, d_lon, d_lat LIMIT {max_dests}),
-pairs AS (SELECT v.d_lon, v.d_lat, {_sql_tile_x('s_lon', n)} AS tile_x, {_sql_tile_y('s_lat', n)} AS tile_y,
+pairs AS (SELECT v.d_lon, v.d_lat, {sql_tile_x('s_lon', n)} AS tile_x, {sql_tile_y('s_lat', n)} AS tile_y,
                  avg(s_lon) AS src_lon, avg(s_lat) AS src_lat, count(*) AS trip_count
           FROM v JOIN dests ON v.d_lon = dests.d_lon AND v.d_lat = dests.d_lat GROUP BY 1, 2, 3, 4),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY d_lon, d_lat ORDER BY trip_count DESC, tile_x, tile_y) AS r
@@ -287,7 +287,7 @@ RECENT_DROPOFF_CLUSTERS_SQL = recent_sql(_cluster_sql("dropoff", precision=14))
 
 # Reference SQL of the per-view point-or-cluster layer.
 MAP_VIEW_CLUSTERS_SQL = f"""
-WITH p AS (SELECT id, {_sql_points('pickup_location', 'p')} FROM trip_data_full),
+WITH p AS (SELECT id, {sql_points('pickup_location', 'p')} FROM trip_data_full),
 v AS (SELECT * FROM p WHERE p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90),
 m AS (SELECT view_id, id, p_lon, p_lat, CAST(pow(2, CAST(ceil(zoom) AS INTEGER) + 2) AS BIGINT) AS n
       FROM v JOIN map_views ON p_lon BETWEEN west AND east AND p_lat BETWEEN south AND north),
@@ -308,7 +308,7 @@ FROM m JOIN c ON m.view_id = c.view_id WHERE matches > 10000 GROUP BY 1, 4, 5
 
 # Reference SQL of the parsed points of every stored trip.
 PARSE_LOCATIONS_SQL = f"""
-WITH p AS (SELECT id, {_sql_points('pickup_location', 'p')}, {_sql_points('dropoff_location', 'd')} FROM trip_data_full)
+WITH p AS (SELECT id, {sql_points('pickup_location', 'p')}, {sql_points('dropoff_location', 'd')} FROM trip_data_full)
 SELECT id,
        CASE WHEN p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90 THEN p_lon END AS pickup_lon,
        CASE WHEN p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90 THEN p_lat END AS pickup_lat,
@@ -320,9 +320,9 @@ FROM p
 # Reference SQL of the per-view heatmaps: precision ceil(zoom) + 2 per view.
 MAP_VIEW_HEATMAPS_SQL = f"""
 WITH pts AS (
-  SELECT 'pickup' AS layer, {_sql_points('pickup_location', 'p')} FROM trip_data_full
+  SELECT 'pickup' AS layer, {sql_points('pickup_location', 'p')} FROM trip_data_full
   UNION ALL
-  SELECT 'dropoff' AS layer, {_sql_points('dropoff_location', 'p')} FROM trip_data_full),
+  SELECT 'dropoff' AS layer, {sql_points('dropoff_location', 'p')} FROM trip_data_full),
 v AS (SELECT * FROM pts WHERE p_lon BETWEEN -180 AND 180 AND p_lat BETWEEN -90 AND 90),
 m AS (SELECT view_id, layer, p_lon, p_lat, CAST(pow(2, CAST(ceil(zoom) AS INTEGER) + 2) AS BIGINT) AS n
       FROM v JOIN map_views ON p_lon BETWEEN west AND east AND p_lat BETWEEN south AND north)

@@ -7,7 +7,7 @@ from tripline import schemas
 from tripline.functions.durations import clock_seconds, format_hms
 from tripline.functions.times import utc_hour_of_day
 from tripline.functions.wkt import point_lon_lat
-from tripline.operators import filters, geo, metrics, occupancy, quality, transforms
+from tripline.operators import filters, geo, metrics, occupancy, quality, transforms, travel
 from tripline.session import run_dir, use_utc
 from tripline.sources import documents, serving
 from tripline.sources.tables import read_stores_matching, read_table, read_trip_store
@@ -221,3 +221,8 @@ def peak_trips_in_progress(spark, data_dir):
 def repeated_trips(spark, data_dir):
     """Trip ids stored more than once in the trip store."""
     return quality.repeated_trips(_store(spark, data_dir))
+
+
+def travel_times(spark, data_dir):
+    """Typical and slow trip durations between map tiles by hour of day, over every trip store."""
+    return travel.travel_times(union_trip_indexes(spark, data_dir))

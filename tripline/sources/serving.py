@@ -1,6 +1,6 @@
 """The typed serving stores: creating, loading with validation, and merging by id."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import schemas
@@ -35,15 +35,17 @@ def classify_durations(docs: DataFrame) -> DataFrame:
     return docs.select("create_time", "id", "duration_formatted", reason.alias("reject_reason"))
 
 
-def _load(spark, classified: DataFrame, table: str, columns) -> DataFrame:
-    classified = classified.persist()
-    ok = F.col("reject_reason").isNull()
-    classified.where(ok).select(*columns).write.insertInto(table)
-    classified.where(~ok).select(*columns, "reject_reason").write.insertInto(f"{table}_rejected")
-    counts = classified.agg(F.count(F.when(ok, 1)).alias("accepted_rows"),
-                            F.count(F.when(~ok, 1)).alias("rejected_rows")).first()
-    classified.unpersist()
-    return counts
+def _load(classified: DataFrame, table: str, columns) -> tuple[int, int]:
+    """Append the accepted rows to a table and the others to its table of rejected ones; returns how many each were.
+
+    Both are counted while the accepted rows are written, so the input is neither cached nor counted apart.
+    """
+    seen, ok = Observation(), F.col("reject_reason").isNull()
+    counted = classified.observe(seen, F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected"))
+    counted.where(ok).select(*columns).write.insertInto(table)
+    if seen.get["rejected"]:
+        classified.where(~ok).select(*columns, "reject_reason").write.insertInto(f"{table}_rejected")
+    return seen.get["accepted"], seen.get["rejected"]
 
 
 def load_serving_tables(spark: SparkSession, trips: DataFrame, durations: DataFrame, location: str,
@@ -54,11 +56,8 @@ def load_serving_tables(spark: SparkSession, trips: DataFrame, durations: DataFr
     """
     create_serving_tables(spark, location, database)
     trip_rows = conform_to_serving_schema(trips).drop("accepted")
-    a = _load(spark, trip_rows, f"{database}.trip_data_full", schemas.TRIP_STORE_COLUMNS)
-    b = _load(spark, classify_durations(durations), f"{database}.trip_duration",
-              [f.name for f in schemas.DURATION_STORE.fields])
-    rows = [("trip_data_full", a["accepted_rows"], a["rejected_rows"]),
-            ("trip_duration", b["accepted_rows"], b["rejected_rows"])]
+    rows = [("trip_data_full", *_load(trip_rows, f"{database}.trip_data_full", schemas.TRIP_STORE_COLUMNS)),
+            ("trip_duration", *_load(classify_durations(durations), f"{database}.trip_duration", [f.name for f in schemas.DURATION_STORE.fields]))]
     return spark.createDataFrame(rows, "target string, accepted_rows bigint, rejected_rows bigint")
 
 

@@ -2,6 +2,7 @@
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,16 @@ def read_stores_matching(spark: SparkSession, data_dir: str, pattern: str = "tri
     return spark.read.schema(schemas.TRIP_STORE).parquet(glob)
 
 
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet folder, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def register_tables(spark: SparkSession, data_dir: str, names) -> None:
     """Make tables addressable by name in SQL and `spark.table`."""
     for name in names:

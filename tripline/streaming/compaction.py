@@ -13,12 +13,12 @@ next to the ingest and its readers.
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline.session import time_statistics
+from tripline.sources.tables import read_if_there
 
 # Each row covers all that the earlier ones do, and adds its own folder of merged files.
 MANIFEST = "number int, merged string, closed_before date, first_batch long, last_batch long"
@@ -26,12 +26,7 @@ MANIFEST = "number int, merged string, closed_before date, first_batch long, las
 
 def read_manifest(spark: SparkSession, path: str) -> list[Row]:
     """One row for each finished compaction of the store, oldest first."""
-    try:
-        return sorted(spark.read.schema(MANIFEST).parquet(f"{path}/_compaction/manifest").collect())
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
+    return sorted(read_if_there(spark, f"{path}/_compaction/manifest", MANIFEST).collect())
 
 
 def is_merged(manifest: list[Row]) -> Column:

@@ -29,6 +29,7 @@ from tripline.operators import panels as dashboard
 from tripline.operators.filters import SAVED_VIEW_BOX, in_box, utc_micros
 from tripline.operators.geo import BROADCAST_ROW_LIMIT, points_or_clusters, with_point
 from tripline.session import time_statistics
+from tripline.sources.tables import read_if_there
 
 WINDOW_SECONDS = 120
 SLIDE_SECONDS = 2
@@ -37,6 +38,9 @@ SECOND = 1_000_000
 FINEST = {"pickup_heatmap": dashboard.HEATMAP_PRECISION, "dropoff_heatmap": dashboard.HEATMAP_PRECISION,
           "trip_flows": dashboard.TRIP_MAP_PRECISION}
 PRECISION = 13
+# Batches between two snapshots of the hourly chart, and the chart's columns.
+SNAPSHOT_EVERY = 100
+HOURLY = "pickup_hour timestamp, trip_count long, duration_sum long, duration_n long, batch_id long"
 
 
 def _pane_start(ts: Column, slide: int) -> Column:
@@ -282,14 +286,14 @@ def live_trip_flows(windows: DataFrame, max_dests: int = 100, max_sources: int =
                     (F.col("sum_lat") / F.col("trip_count")).alias("src_lat"), "trip_count"))
 
 
-def start_hourly_avg_duration(trips_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+def start_hourly_avg_duration(trips_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None, snapshot_every: int = SNAPSHOT_EVERY):
     """Streaming hourly chart: a stateful aggregate per pickup hour in update mode.
 
     The state (count, sum and non-NULL count per hour) lives in the
     checkpoint, so a restart continues the same averages.  State grows with
     the number of distinct pickup hours, not with the number of trips.  Each
-    batch appends the hours it changed; `read_hourly_avg_duration` keeps each
-    hour's latest values.
+    batch appends the hours it changed to `out_dir/changes`.  Every `snapshot_every` batches the
+    latest values of all hours are written to `out_dir/snapshots`, and readers start from there.
     """
     agg = (trips_stream.where(F.col("pickup_datetime").isNotNull())
            .groupBy(utc_hour_start(F.col("pickup_datetime")).alias("pickup_hour"))
@@ -297,8 +301,14 @@ def start_hourly_avg_duration(trips_stream: DataFrame, out_dir: str, checkpoint:
                 F.count("trip_duration").alias("duration_n")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir))
+        def replace(rows: DataFrame, folder: str) -> None:
+            (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out_dir}/{folder}"))
+
+        replace(batch, "changes")
+        if batch_id % snapshot_every == snapshot_every - 1:
+            # One row for each hour, in one file, so that readers see all of it or nothing.
+            replace(_latest_hours(batch.sparkSession, out_dir, before=batch_id).coalesce(1), "snapshots")
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -307,12 +317,23 @@ def start_hourly_avg_duration(trips_stream: DataFrame, out_dir: str, checkpoint:
     return writer.start()
 
 
-def read_hourly_avg_duration(spark: SparkSession, out_dir: str) -> DataFrame:
-    updates = spark.read.parquet(out_dir)
+def _latest_hours(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The latest totals of each pickup hour, from the last snapshot (older than batch `before`) and the changes since."""
+    snapshots = read_if_there(spark, f"{out_dir}/snapshots", HOURLY)
+    if before is not None:
+        snapshots = snapshots.where(F.col("batch_id") < before)
+    last = snapshots.agg(F.max("batch_id")).first()[0]
+    rows = read_if_there(spark, f"{out_dir}/changes", HOURLY)
+    if last is not None:
+        rows = rows.where(F.col("batch_id") > last).unionByName(snapshots.where(F.col("batch_id") == last))
     latest = F.max_by(F.struct("trip_count", "duration_sum", "duration_n"), F.col("batch_id"))
-    return (updates.groupBy("pickup_hour").agg(latest.alias("v"))
-            .select("pickup_hour", F.try_divide(F.col("v.duration_sum"), F.col("v.duration_n")).cast("double").alias("avg_duration"),
-                    F.col("v.trip_count").alias("trip_count")))
+    return rows.groupBy("pickup_hour").agg(latest.alias("v")).select("pickup_hour", "v.*")
+
+
+def read_hourly_avg_duration(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The chart so far.  The cost is a row for each hour and a few batches, however long the stream has run."""
+    average = F.try_divide("duration_sum", "duration_n").cast("double").alias("avg_duration")
+    return _latest_hours(spark, out_dir).select("pickup_hour", average, "trip_count")
 
 
 def _live_sql(keys_select: str, where: str, group: str) -> str:
@@ -327,11 +348,11 @@ FROM w GROUP BY window_start, {group}
 
 
 def _live_tile_sql(which: str) -> str:
-    from tripline.operators.geo import _SQL_POINT, _sql_tile_x, _sql_tile_y
+    from tripline.operators.geo import _SQL_POINT, sql_tile_x, sql_tile_y
 
     lon = f"TRY_CAST(regexp_extract({which}_location, '{_SQL_POINT}', 1) AS DOUBLE)"
     lat = f"TRY_CAST(regexp_extract({which}_location, '{_SQL_POINT}', 2) AS DOUBLE)"
-    return _live_sql(f"{_sql_tile_x(lon)} AS tile_x, {_sql_tile_y(lat)} AS tile_y",
+    return _live_sql(f"{sql_tile_x(lon)} AS tile_x, {sql_tile_y(lat)} AS tile_y",
                      f"{lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -90 AND 90", "tile_x, tile_y")
 
 
