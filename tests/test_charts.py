@@ -38,6 +38,7 @@ CASES = [
     (store_jobs.union_trip_indexes, metrics.UNION_TRIP_INDEXES_SQL),
     (store_jobs.all_indexes_duration_histogram, metrics.ALL_INDEXES_DURATION_HISTOGRAM_SQL),
     (store_jobs.viewport_filter, geo.VIEWPORT_FILTER_SQL),
+    (store_jobs.map_store_viewport, geo.VIEWPORT_FILTER_SQL),
     (store_jobs.travel_times, travel.TRAVEL_TIMES_SQL),
     (store_jobs.repeated_trips, quality.REPEATED_TRIPS_SQL),
     (store_jobs.pickup_clusters, geo.PICKUP_CLUSTERS_SQL),

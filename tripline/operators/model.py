@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import utc_hour_of_day
@@ -80,6 +80,12 @@ def score_trips(model: PipelineModel | None, trips: DataFrame, threshold: int =
                          (p > F.lit(0.5)).cast("int").alias("prediction"))
 
 
+def first_held_out(trips: DataFrame, holdout_days: int) -> Column:
+    """The time after which pickups are kept for testing: `holdout_days` days before the latest one with a duration."""
+    latest = trips.where(F.col("trip_duration").isNotNull()).agg(F.unix_micros(F.max("pickup_datetime"))).first()[0]
+    return F.timestamp_micros(F.lit((latest or 0) - holdout_days * 86_400_000_000))
+
+
 EVALUATION = "train_rows long, test_rows long, log_loss double, baseline_log_loss double, auc double"
 
 
@@ -92,10 +98,7 @@ def evaluate_duration_model(trips: DataFrame, threshold: int = DEFAULT_THRESHOLD
     and label first, so everything after the two scans works on at most 48 rows.
     """
     spark = trips.sparkSession
-    pickup = F.unix_micros("pickup_datetime")
-    latest = trips.where(F.col("trip_duration").isNotNull()).agg(F.max("pickup_datetime").alias("pickup_datetime")) \
-        .select(pickup).first()[0]
-    cut = F.timestamp_micros(F.lit((latest or 0) - holdout_days * 86_400_000_000))
+    cut = first_held_out(trips, holdout_days)
     counts = _weighted(trips.where(F.col("pickup_datetime") <= cut), threshold)
     train = spark.createDataFrame(counts.collect(), counts.schema)
     test = _weighted(trips.where(F.col("pickup_datetime") > cut), threshold)

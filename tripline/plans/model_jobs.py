@@ -1,6 +1,6 @@
 """Model jobs: feature assembly, fitting, scoring and the end-to-end training run."""
 
-from tripline.operators import model
+from tripline.operators import model, prediction
 from tripline.session import run_dir, use_utc
 from tripline.sources.tables import register_tables
 from tripline.plans.store_jobs import _store
@@ -48,3 +48,8 @@ def train_duration_classifier(spark, data_dir):
     out = run_dir(spark, "trip_predictions")
     model.score_trips(fitted, trips).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def predict_trip_durations(spark, data_dir):
+    """Predict the durations of the last 28 days' trips from those before."""
+    return prediction.predict_trip_durations(_store(spark, data_dir))

@@ -9,7 +9,7 @@ from tripline.functions.times import utc_hour_of_day
 from tripline.functions.wkt import point_lon_lat
 from tripline.operators import filters, geo, metrics, occupancy, quality, transforms, travel
 from tripline.session import run_dir, use_utc
-from tripline.sources import documents, serving
+from tripline.sources import documents, map_store, serving
 from tripline.sources.tables import read_stores_matching, read_table, read_trip_store
 
 
@@ -226,3 +226,10 @@ def repeated_trips(spark, data_dir):
 def travel_times(spark, data_dir):
     """Typical and slow trip durations between map tiles by hour of day, over every trip store."""
     return travel.travel_times(union_trip_indexes(spark, data_dir))
+
+
+def map_store_viewport(spark, data_dir):
+    """Copy the trip store for maps, then read the saved view's trips from the few files that it touches."""
+    path = run_dir(spark, "map_store")
+    map_store.write_map_store(_store(spark, data_dir), path)
+    return map_store.trips_in_view(spark, path)

@@ -14,7 +14,7 @@ from tripline import schemas
 from tripline.session import run_dir, use_utc
 from tripline.sources.messages import topic_from_files
 from tripline.sources.tables import stream_path
-from tripline.streaming import ingest, live
+from tripline.streaming import backfill, ingest, live
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -49,6 +49,12 @@ def stream_fanout_sinks(spark, data_dir):
     return counts[0].unionByName(counts[1])
 
 
+def recover_quarantined_trips(spark, data_dir):
+    """Ingest the topic, then decode its quarantined messages less strictly and store the trips recovered."""
+    sinks = run_ingest(spark, data_dir, [ingest.TRIP_SINK, ingest.QUARANTINE_SINK])
+    return backfill.recover_quarantined(spark, sinks[ingest.QUARANTINE_SINK], sinks[ingest.TRIP_SINK], run_dir(spark, "recovered_trips"))
+
+
 def _store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return spark.readStream.schema(schemas.TRIP_STORE).parquet(stream_path(data_dir, "trip_data_full"))

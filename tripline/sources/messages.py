@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tripline import schemas
 from tripline.functions.text import double_from_text, int_from_text
-from tripline.functions.times import format_datetime, parse_datetime_text, whole_second
+from tripline.functions.times import format_datetime, normalize_date_text, parse_datetime_text, whole_second
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(schemas.WIRE_MESSAGE.fields + [T.StructField(_CORRUPT, T.StringType())])
@@ -37,12 +37,18 @@ def _convert(name: str, raw: Column) -> Column:
     return raw
 
 
-def parse_messages(topic: DataFrame, payload: str = "payload") -> DataFrame:
+def _convert_forgiving(name: str, raw: Column) -> Column:
+    """As `_convert`, and times also as dates or epoch milliseconds."""
+    return normalize_date_text(raw) if name in schemas.TIME_FIELDS else _convert(name, raw)
+
+
+def parse_messages(topic: DataFrame, payload: str = "payload", forgiving: bool = False) -> DataFrame:
     """Every message with its typed fields and a reject_reason (NULL when accepted).
 
     Keeps the topic's own columns (partition, offset, ...) in front.  A message
     is accepted when the payload is a JSON object and every known field that is
-    present and not null converts; unknown fields are ignored.
+    present and not null converts; unknown fields are ignored.  If `forgiving`, blank text in a number or
+    time is a missing value, and times may have any spelling that `normalize_date_text` reads.
     """
     text = F.col(payload)
     msg = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
@@ -60,7 +66,9 @@ def parse_messages(topic: DataFrame, payload: str = "payload") -> DataFrame:
     checked = [F.coalesce(is_object, F.lit(False)).alias("_object")]
     for f in schemas.MESSAGE_FIELDS:
         raw = F.col(f"_msg.{f}")
-        checked.append(_convert(f, raw).alias(f))
+        if forgiving and f not in schemas.TEXT_FIELDS:
+            raw = F.when(raw.rlike(r"\S"), raw)
+        checked.append((_convert_forgiving if forgiving else _convert)(f, raw).alias(f))
         checked.append(raw.isNotNull().alias(f"_has_{f}"))
     # Each field is converted exactly once per row: the conversions sit in one
     # struct under a one-element explode.  A filter is never pushed through a

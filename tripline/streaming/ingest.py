@@ -18,6 +18,7 @@ from tripline import schemas
 from tripline.operators.transforms import duration_view, enrich_trips
 from tripline.session import time_statistics
 from tripline.sources.messages import parse_messages
+from tripline.sources.tables import read_if_there
 from tripline.streaming.compaction import read_parts
 from tripline.streaming.live import write_panels
 
@@ -28,6 +29,8 @@ QUARANTINE_SINK = "quarantine"
 
 # The tables that the sinks are for the batch jobs.
 SINK_TABLES = {TRIP_SINK: "trip_data_full", DURATION_SINK: "trip_duration_docs", QUARANTINE_SINK: "quarantine"}
+# Folder of a quarantine that lists the messages taken out of it.
+RECOVERED = "_recovered"
 QUARANTINE = "feed_partition int, feed_offset long, payload string, reject_reason string"
 
 
@@ -114,5 +117,9 @@ def read_store(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_sink(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The rows a sink holds, in the sink's own columns."""
-    return read_store(spark, path, name).drop("arrival_date")
+    """The rows a sink holds, in the sink's own columns; a quarantine without the messages recovered since."""
+    rows = read_store(spark, path, name).drop("arrival_date")
+    if name == QUARANTINE_SINK:
+        place = ["feed_partition", "feed_offset"]
+        rows = rows.join(read_if_there(spark, f"{path}/{RECOVERED}", "feed_partition int, feed_offset long"), place, "left_anti")
+    return rows
