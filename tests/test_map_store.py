@@ -10,8 +10,8 @@ from tripline.session import setting
 from tripline.sources import map_store
 from tripline.sources.tables import read_trip_store
 
-# A few blocks around a busy corner of the city.
-SMALL_BOX = (-73.99, 40.74, -73.97, 40.76)
+# Around an airport, away from the centre where most trips start.
+SMALL_BOX = (-73.89, 40.76, -73.86, 40.78)
 
 
 @pytest.fixture(scope="module")
@@ -42,4 +42,4 @@ def test_a_small_view_touches_few_files(spark, store):
             rows += group.num_rows
             if lon.has_min_max and lon.max >= SMALL_BOX[0] and lon.min <= SMALL_BOX[2] and lat.max >= SMALL_BOX[1] and lat.min <= SMALL_BOX[3]:
                 touched += group.num_rows
-    assert 0 < touched < 0.6 * rows
+    assert 0 < touched < 0.5 * rows
