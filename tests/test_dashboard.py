@@ -102,3 +102,7 @@ def test_all_windows_hold_the_current_one(spark, panes):
     start = current.first().window_start
     every = live.all_window_panels(spark, panes)
     assert rounded(every.where(F.col("window_start") == F.lit(start)).collect()) == rounded(current.collect())
+
+
+def test_before_the_first_batch_there_are_no_panels(spark, scratch):
+    assert live.window_panels(spark, f"{scratch}/panes").count() == 0

@@ -173,7 +173,7 @@ def read_partials(spark: SparkSession, out_dir: str, panel: str, precision: int
     With `start`, in microseconds since 1970, only the panes of the window that starts then are read.
     """
     schema = pane_partials(spark.createDataFrame([], schemas.TRIP_STORE), panel).schema
-    partials = spark.read.schema(schema.add("arrival_hour", "long", True)).parquet(f"{out_dir}/{panel}")
+    partials = read_if_there(spark, f"{out_dir}/{panel}", schema.add("arrival_hour", "long", True))
     if start is not None:
         end = start + WINDOW_SECONDS * SECOND
         partials = partials.where(F.col("arrival_hour").between(start // (3600 * SECOND), (end - 1) // (3600 * SECOND))).where(
@@ -191,7 +191,7 @@ def current_window(spark: SparkSession, out_dir: str, now: dt.datetime | None =
     slide = SLIDE_SECONDS * SECOND
     if now is not None:
         return utc_micros(now) // slide * slide - WINDOW_SECONDS * SECOND + slide
-    arrivals = spark.read.schema("pane_start timestamp, arrival_hour long").parquet(f"{out_dir}/arrivals")
+    arrivals = read_if_there(spark, f"{out_dir}/arrivals", "pane_start timestamp, arrival_hour long")
     hour = arrivals.agg(F.max("arrival_hour")).first()[0]
     latest = arrivals.where(F.col("arrival_hour") == hour).agg(F.unix_micros(F.max("pane_start"))).first()[0] if hour is not None else None
     return None if latest is None else latest - WINDOW_SECONDS * SECOND + slide
