@@ -115,6 +115,28 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert [r.first_docs for r in got] == [[], [0], [], [], []]
 
 
+def test_repeated_sentence_runs_against_all_positions(spark):
+    rng = random.Random(5)
+    pool = [prose(s, 1 + s % 8) + rng.choice(".!?") for s in range(12)]
+    texts = [None, "", "One. Two.", "  \n."] + [" ".join(rng.choices(pool, k=rng.randint(1, 9))) for _ in range(150)]
+    seen, expected = set(), []
+    for text in texts:
+        sentences = re.findall(r"[^.!?]*[.!?]\s*", text or "")
+        gone = set()
+        for i in range(len(sentences) - 2):
+            run = " ".join("".join(sentences[i:i + 3]).split())
+            if run in seen:
+                gone.update(range(i, i + 3))
+            seen.add(run)
+        expected.append((text and "".join(s for i, s in enumerate(sentences) if i not in gone), len(gone)))
+    docs = documents(spark, texts)
+    got = passages.remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in got][:4] == [(None, 0), ("", 0), ("One. Two.", 0), ("  \n.", 0)]
+    assert [(r.text, r.n_removed) for r in got][4:] == expected[4:]
+    assert sum(n for _, n in expected) > 50
+    assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_repeated_passages_inside_sentences_go(spark):
     texts = []
     for seed in range(40):
