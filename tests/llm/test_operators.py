@@ -1,8 +1,11 @@
 """Each operator against a brute-force version, an exact round trip or held-out accuracy, odd rows included."""
 
+import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -58,6 +61,34 @@ def test_repeats_within_a_document_do_not_hide_near_duplicates(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(20)}
 
 
+def probability_jaccard(a, b):
+    """The similarity by its definition, from word lists."""
+    x, y = ({k: 1 + math.log10(n) for k, n in Counter(zip(*(words[i:] for i in range(5)))).items()} for words in (a, b))
+    return sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in x | y) for i in x.keys() & y.keys())
+
+
+def test_near_duplicates_against_all_pairs(spark):
+    rng = random.Random(8)
+    texts = []
+    for seed in range(12):
+        base = prose(seed, 120).split() + prose(seed + 50, 12).split() * rng.choice([1, 1, 3, 12])
+        for _ in range(6):
+            words = list(base)
+            for at in rng.sample(range(len(words)), rng.randint(0, 5)):
+                words[at] = f"other{rng.getrandbits(40)}"
+            texts.append(words)
+    classes = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        near = probability_jaccard(texts[a], texts[b])
+        packed = [near_duplicates.shingles(near_duplicates.words_of(" ".join(t))) for t in (texts[a], texts[b])]
+        assert near_duplicates.similarity(*packed) == pytest.approx(near)
+        if near >= 0.8:
+            classes = [min(classes[a], classes[b]) if c in (classes[a], classes[b]) else c for c in classes]
+    docs = documents(spark, [" ".join(t) for t in texts])
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert 12 < len(set(classes)) < len(texts) and found == dict(enumerate(classes))
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -1,10 +1,11 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A document is the set of its five-word shingles; how often one repeats does not count.  Each
-shingle is a Poisson process whose points fall on random registers; a register keeps the
-shingle of its earliest point.  Two documents then agree in a register with a probability
-of the Jaccard similarity of their sets, by which they are also verified.  Points come in rising order, so a
-shingle is done as soon as it is later than every register.
+A document is the set of its five-word shingles, which weigh more if they repeat: ten times as
+often, and the weight grows by one.  Each shingle is a Poisson process with its weight as the rate, whose points
+fall on random registers; a register keeps the shingle of its earliest point.  Two documents then agree
+in a register with a probability that is their probability Jaccard similarity, by which they are also
+verified.  Without repeats this is the plain Jaccard similarity.  Points come in rising order, so a shingle
+is done as soon as it is later than every register.
 
 Documents that agree in a band of registers are candidates.  A group of candidates is not
 compared pair by pair: all its members are compared with its most central one, and only
@@ -25,6 +26,7 @@ from tripline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+ROUNDING = 1e-9
 BANDS = 20
 BAND_ROWS = 6
 # Long signatures keep one bit of each register.  A pair with similarity 0.8 differs in 102 of
@@ -56,15 +58,21 @@ def uniform(hashes: np.ndarray) -> np.ndarray:
     return ((hashes >> np.uint64(11)).astype(float) + 1) / (1 << 53)
 
 
-def prob_min_hash(elements: np.ndarray, registers: int) -> np.ndarray:
-    """Signature of a set of distinct, at least one, element hashes."""
+def weighted(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some shingles, in order, and their weights."""
+    elements, counts = np.unique(found, return_counts=True)
+    return elements, 1 + np.log10(counts)
+
+
+def prob_min_hash(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
+    """Signature of a weighted set of distinct, at least one, element hashes."""
     earliest, holder = np.full(registers, np.inf), np.zeros(registers, np.uint64)
     arrival, done = np.zeros(len(elements)), 0
     while len(elements):
         # As many points of each process at once as a few sweeps over the registers need.
         steps = np.arange(done, done + 1 + 2 * registers // len(elements), dtype=np.uint64)
         state = mix(elements[:, None] + steps * np.uint64(0x9E3779B97F4A7C15))
-        arrivals = arrival[:, None] - np.cumsum(np.log(uniform(state)), axis=1)
+        arrivals = arrival[:, None] - np.cumsum(np.log(uniform(state)), axis=1) / weights[:, None]
         register = (mix(state) % np.uint64(registers)).astype(np.int64)
         soon = np.flatnonzero(arrivals < earliest.max())
         soon = soon[np.argsort(-arrivals.flat[soon], kind="stable")]
@@ -75,16 +83,16 @@ def prob_min_hash(elements: np.ndarray, registers: int) -> np.ndarray:
         earliest[hit], holder[hit] = arrivals.flat[first[hit]], elements[first[hit] // len(steps)]
         arrival, done = arrivals[:, -1], done + len(steps)
         going = arrival < earliest.max()
-        elements, arrival = elements[going], arrival[going]
+        elements, weights, arrival = elements[going], weights[going], arrival[going]
     return holder
 
 
 def band_keys(words: list[bytes]) -> np.ndarray:
     """One hash for each band of the signature; none without words."""
-    elements = np.unique(shingles(words))
+    elements, weights = weighted(shingles(words))
     if not len(elements):
         return np.empty(0, np.int64)
-    bands = prob_min_hash(elements, BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS)
+    bands = prob_min_hash(elements, weights, BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in bands.T:
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
@@ -93,19 +101,28 @@ def band_keys(words: list[bytes]) -> np.ndarray:
 
 def sketch(text: str | None) -> np.ndarray:
     """Bits of a long signature."""
-    elements = shingle_set(text)
-    holders = prob_min_hash(elements, SKETCH_BITS) if len(elements) else np.zeros(SKETCH_BITS, np.uint64)
+    elements, weights = weighted(shingles(words_of(text)))
+    holders = prob_min_hash(elements, weights, SKETCH_BITS) if len(elements) else np.zeros(SKETCH_BITS, np.uint64)
     return np.packbits((mix(holders) & np.uint64(1)).astype(np.uint8)).view(np.int64)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    return np.unique(shingles(words_of(text)))
-
-
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard similarity of two sorted sets."""
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return both / (len(a) + len(b) - both) if len(a) + len(b) else 1.0
+    """Probability Jaccard similarity of the shingles of two texts.
+
+    It is the sum, over common shingles i, of 1 / sum(max(x[j] / x[i], y[j] / y[i])) over all shingles j.  In falling
+    order of x / y the first of the two is the larger one up to i, and the second one after it.
+    """
+    (of_a, weights_a), (of_b, weights_b) = weighted(a), weighted(b)
+    elements = np.union1d(of_a, of_b)
+    if not len(elements):
+        return 1.0
+    x, y = np.zeros((2, len(elements)))
+    x[np.searchsorted(elements, of_a)], y[np.searchsorted(elements, of_b)] = weights_a, weights_b
+    order = np.argsort(np.arctan2(y, x))
+    x, y = x[order], y[order]
+    both = (x > 0) & (y > 0)
+    before, after = np.cumsum(x)[both], (y.sum() - np.cumsum(y))[both]
+    return float((1 / (before / x[both] + after / y[both])).sum())
 
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -114,11 +131,11 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def sets(batch: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t).view(np.int64) for t in batch])
+        return pd.Series([shingles(words_of(t)).view(np.int64) for t in batch])
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([similarity(a.view(np.uint64), b.view(np.uint64)) >= SIMILARITY for a, b in zip(left, right)])
+        return pd.Series([similarity(a, b) >= SIMILARITY - ROUNDING for a, b in zip(left, right)])
 
     sets_by_id = only(texts, needed, "id").select("id", sets("text").alias("shingles"))
     left = sets_by_id.withColumnsRenamed({"id": "a", "shingles": "left"})
@@ -182,8 +199,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id) for every row of `docs` (doc_id, text); a class is named by its smallest doc_id.
 
     Documents belong to one class if a chain of links joins them.  Two are linked if they have the
-    same words in the same order, or if the Jaccard similarity of their five-word shingles is at
+    same words in the same order, or if the probability Jaccard similarity of their weighted five-word shingles is at
     least 0.8.  Case and punctuation do not count.  Null, empty and wordless texts are one class.
+    Whole texts count, however long, and rows that repeat a doc_id come back as often as they are there.
     Banding finds a pair at exactly 0.8 with a probability of 99.7 %, closer ones more surely.
     """
     bound_batches(docs.sparkSession)
