@@ -224,6 +224,23 @@ def test_texts_without_letters_have_no_language(spark):
     assert [model.decide(t)[0] for t in (None, "", "12 !", "the cat", "le chat")] == ["und", "und", "und", "en", "fr"]
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Made-up languages, each with three letters of its own.
+    def text(number, seed):
+        letters = [chr(0x4E00 + 3 * number + i) for i in range(3)]
+        return " ".join("".join(random.Random(seed + i).choices(letters, k=5)) for i in range(30))
+
+    rows = [(text(n, 100 * copy), f"l{n:03}") for n in range(130) for copy in range(3)]
+    model = language.fit_filter(spark.createDataFrame(rows, "text string, lang string"))
+    assert [model.decide(text(n, 1000))[0] for n in range(130)] == [f"l{n:03}" for n in range(130)]
+
+
+def test_equally_likely_languages_go_by_their_label(spark):
+    rows = [("the same words in both", lang) for lang in ("b", "a")]
+    model = language.fit_filter(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.decide("the same words")[:2] == ("a", 0.5)
+
+
 def test_copies_of_a_text_teach_a_language_no_more_than_one(spark):
     rows = [(prose(s, 20), "en") for s in range(30)] + [("le chat et la souris", "fr")]
     once, often = (language.fit_filter(spark.createDataFrame(r, "text string, lang string"), 60) for r in (rows, rows + rows[:1] * 500))

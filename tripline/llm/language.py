@@ -1,10 +1,10 @@
 """Language identification with one bit-sliced Bloom filter for all languages.
 
 Character n-grams that are common in a language, and not much commoner in another, go
-into the filter.  Each slot holds one bit for each language, so one lookup returns every
-language that has an n-gram.  A text's hits are counted for each language, the
+into the filter.  Each slot holds one bit for each language, in as many 64-bit words as they need, so one
+lookup returns every language that has an n-gram.  A text's hits are counted for each language, the
 false positives expected from the filter's load are taken off, and the highest
-count decides.
+count decides; of equal counts, that of the language whose label comes first.
 """
 
 from collections.abc import Iterator
@@ -27,6 +27,7 @@ SAMPLE_TEXTS = 2000
 MIN_SHARE = 0.01
 MIN_OF_HIGHEST = 0.5
 SLOTS = 1 << 20
+WORD_BITS = 64
 PROBES = 3
 # A text with fewer known n-grams than this share is in none of the languages.
 MIN_KNOWN = 0.1
@@ -54,6 +55,11 @@ def letter_grams(text: str | None) -> np.ndarray:
     return np.concatenate(hashes)
 
 
+def bit_counts(words: np.ndarray, languages: int) -> np.ndarray:
+    """How many columns of `words` (a row for every 64 languages) have the bit of each language."""
+    return np.array([np.count_nonzero(words[i // WORD_BITS] & np.uint64(1 << i % WORD_BITS)) for i in range(languages)])
+
+
 @dataclass
 class LanguageFilter:
     languages: list[str]
@@ -62,9 +68,9 @@ class LanguageFilter:
 
     def masks(self, grams: np.ndarray) -> np.ndarray:
         """For each n-gram, the bits of all languages that have it."""
-        found = ~np.zeros(len(grams), np.uint64)
+        found = ~np.zeros((len(self.slots), len(grams)), np.uint64)
         for probe in range(PROBES):
-            found &= self.slots[(grams >> np.uint64(20 * probe)) & np.uint64(SLOTS - 1)]
+            found &= self.slots[:, (grams >> np.uint64(20 * probe)) & np.uint64(SLOTS - 1)]
         return found
 
     def decide(self, text: str | None) -> tuple[str, float, float]:
@@ -72,8 +78,7 @@ class LanguageFilter:
         grams = letter_grams(text)
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0, 0.0
-        masks = self.masks(grams)
-        hits = np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.languages))])
+        hits = bit_counts(self.masks(grams), len(self.languages))
         true_hits = np.clip((hits - len(grams) * self.false_rates) / (1 - self.false_rates), 0, None)
         order = np.argsort(-true_hits, kind="stable")
         best, second = true_hits[order[0]], true_hits[order[1]] if len(order) > 1 else 0.0
@@ -81,12 +86,12 @@ class LanguageFilter:
 
 
 def build_filter(languages: list[str], grams: np.ndarray, masks: np.ndarray) -> LanguageFilter:
-    """A filter from distinct n-gram hashes and the bits of the languages that each belongs to."""
-    slots = np.zeros(SLOTS, np.uint64)
+    """A filter from distinct n-gram hashes and the bits of the languages that each belongs to, a row for every 64 languages."""
+    slots = np.zeros((len(masks), SLOTS), np.uint64)
     for probe in range(PROBES):
-        np.bitwise_or.at(slots, (grams >> np.uint64(20 * probe)) & np.uint64(SLOTS - 1), masks)
-    loads = np.array([np.count_nonzero(slots & np.uint64(1 << i)) / SLOTS for i in range(len(languages))])
-    return LanguageFilter(languages, slots, loads ** PROBES)
+        for row, bits in zip(slots, masks):
+            np.bitwise_or.at(row, (grams >> np.uint64(20 * probe)) & np.uint64(SLOTS - 1), bits)
+    return LanguageFilter(languages, slots, (bit_counts(slots, len(languages)) / SLOTS) ** PROBES)
 
 
 def gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +103,7 @@ def gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_filter(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageFilter:
-    """Learn from rows of (text, lang), at most 64 languages; rows lacking either teach nothing.
+    """Learn from rows of (text, lang); rows lacking either teach nothing.
 
     Every language with a label can be predicted.  The n-grams that reach the driver each stand
     in a hundredth of a language's sample texts, so their number does not grow with the table.
@@ -107,10 +112,8 @@ def fit_filter(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Languag
     labelled = labelled.where("text is not null and lang is not null")
     totals = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     languages = sorted(totals)
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; the filter has bits for 64")
     if not languages:
-        return build_filter([], np.empty(0, np.uint64), np.empty(0, np.uint64))
+        return build_filter([], np.empty(0, np.uint64), np.empty((0, 0), np.uint64))
     rates = F.create_map(*[F.lit(x) for l, n in totals.items() for x in (l, min(1.0, sample_texts / max(1, n)))])
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < rates[F.col("lang")] * 1_000_000).select("lang", "text").distinct()
     sampled = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
@@ -121,8 +124,12 @@ def fit_filter(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Languag
         .where(F.col("highest") >= MIN_SHARE) \
         .select("gram", F.expr(f"transform(filter(by_lang, x -> x.share >= {MIN_OF_HIGHEST} * highest), x -> x.lang)").alias("langs")) \
         .toPandas()
-    bits = {lang: 1 << i for i, lang in enumerate(languages)}
-    masks = np.array([sum(bits[lang] for lang in langs) for langs in common.langs], np.uint64)
+    places = {lang: divmod(i, WORD_BITS) for i, lang in enumerate(languages)}
+    masks = np.zeros((-(-len(languages) // WORD_BITS), len(common)), np.uint64)
+    for gram, langs in enumerate(common.langs):
+        for lang in langs:
+            row, bit = places[lang]
+            masks[row, gram] |= np.uint64(1 << bit)
     return build_filter(languages, common.gram.to_numpy(np.int64).view(np.uint64), masks)
 
 
