@@ -168,6 +168,11 @@ def test_repeated_sentence_runs_against_all_positions(spark):
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_first_run_of_one_repeated_sentence_stays(spark):
+    got = passages.remove_repeated_passages(documents(spark, ["Yes. " * 7, "Yes. " * 3])).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in got] == [("Yes. " * 3, 4), ("", 3)]
+
+
 def test_repeated_passages_inside_sentences_go(spark):
     texts = []
     for seed in range(40):

@@ -117,7 +117,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     shared = written(found.join(several, "run"), f"{out}/shared")
     # Written tables on both sides let Spark split the join where one run fills a partition.
     origins = written(shared.groupBy("run").agg(F.min(at).alias("origin")), f"{out}/origins")
-    later = shared.join(origins, "run").where(at != F.col("origin"))
+    # Where a text repeats one sentence over and over, the first run of it stays whole.
+    overlaps = F.expr(f"whole and doc_id = origin.doc_id and first < origin.first + {SPAN_SENTENCES}")
+    later = shared.join(origins, "run").where((at != F.col("origin")) & ~F.coalesce(overlaps, F.lit(False)))
     removed = later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "whole", F.col("origin.doc_id").alias("source"))).alias("runs"))
 
     @F.pandas_udf("text string, n_removed long, first_docs array<long>")
