@@ -300,6 +300,14 @@ def test_personal_data_of_odd_rows(spark):
     assert got == {0: "email:5:19,phone:28:45", 1: "", 2: "", 3: ""}
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # Invented contact data.
+    texts = ["+1 (202) 555-0143 and +1 (202) 555-0144", "10.0.0.1 10.0.0.2 jo@example.com", "4111 1111 1111 1111", "0" * 5_000 + "1.2.3.4", None]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    got = personal_data.documents_with_personal_data(spark, scratch).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in got] == [(0, 0, 0, 2), (1, 2, 0, 0), (0, 0, 1, 0), (0, 1, 0, 0), (0, 0, 0, 0)]
+
+
 def test_section_counts_add_up_and_crossing_tokens_go_to_the_larger_part(ranks):
     counts = section_tokens.count_by_section(np.array([3, 7, 9, 12]), np.array([4, 8, 8 + 4]))
     assert counts.tolist() == [1, 2, 1]
