@@ -126,6 +126,12 @@ def test_repeated_lines_against_all_pairs(spark, edits):
     assert [r.text for r in got] == expected and got[0].removed == "a column of the table's own"
 
 
+def test_places_of_lines_carry_no_keys_and_copies_give_keys_once(spark):
+    docs = documents(spark, [prose(1, 40)] * 3).coalesce(1)
+    assert lines.corpus_lines(docs, None).columns == ["doc_id", "number", "line", "size", "parity"]
+    assert lines.corpus_lines(docs, None, keyed=True).count() == 1
+
+
 def test_near_lines_may_differ_more_the_longer_they_are(spark):
     texts = []
     for seed, count in enumerate([5, 8, 12, 20, 40, 150] * 4):
