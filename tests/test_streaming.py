@@ -85,6 +85,19 @@ def test_live_windows_match_sliding_windows(spark, scratch, odd_dir):
     assert _rows(heat, ["window_start", "tile_x", "tile_y", "trip_count"]) == _rows(expected_h, ["ws", "x", "y", "count"])
 
 
+@pytest.mark.parametrize("block_rows", [live.BLOCK_ROWS, 3])
+def test_panes_are_shuffled_once_and_before_they_are_copied_into_windows(spark, scratch, monkeypatch, block_rows):
+    monkeypatch.setattr(live, "BLOCK_ROWS", block_rows)
+    # Panes around 1970, some of them before it.
+    panes = spark.range(-70, 130, 7).selectExpr("timestamp_micros(id * 2000000) as pane_start", "id % 3 as vendor_id", "id + 71 as trip_count")
+    windows = live.rollup_windows(panes)
+    expected = panes.groupBy(F.window("pane_start", "120 seconds", "2 seconds").start.alias("start"), "vendor_id").agg(F.sum("trip_count").alias("n"))
+    assert _rows(windows, ["window_start", "vendor_id", "trip_count"]) == _rows(expected, ["start", "vendor_id", "n"])
+    if block_rows > 3:
+        plan = live.live_passenger_distribution(windows.withColumnRenamed("vendor_id", "passenger_count"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+
+
 def test_stream_hourly_average_equals_batch(spark, scratch, odd_dir):
     store = spark.read.schema(schemas.TRIP_STORE).parquet(f"{odd_dir}/trip_data_full.parquet")
     # Pickups arrive out of order across the staged files.
