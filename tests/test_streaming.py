@@ -98,6 +98,19 @@ def test_panes_are_shuffled_once_and_before_they_are_copied_into_windows(spark,
         assert plan.count("Exchange") == 1
 
 
+def test_points_of_many_windows_stay_where_their_panes_are(spark):
+    west, south, east, north = live.SAVED_VIEW_BOX
+    panes = spark.range(40).selectExpr("timestamp_micros(id * 8000000) as pane_start", "string(id) as id", "1 + id % 2 as trip_count").withColumns(
+        {"lon": F.lit((west + east) / 2), "lat": F.lit((south + north) / 2)})
+    windows = live.rollup_windows(panes)
+    columns = ["window_start", "kind", "id", "tile_x", "trip_count"]
+    for most in (10, 1_000):
+        many, few = (live.live_points(windows, most, few_windows=w) for w in (False, True))
+        assert _rows(many, columns) == _rows(few, columns)
+        # Points and clusters shuffle the panes, and nothing after that.
+        assert many._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_stream_hourly_average_equals_batch(spark, scratch, odd_dir):
     store = spark.read.schema(schemas.TRIP_STORE).parquet(f"{odd_dir}/trip_data_full.parquet")
     # Pickups arrive out of order across the staged files.
