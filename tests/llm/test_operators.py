@@ -132,6 +132,20 @@ def test_places_of_lines_carry_no_keys_and_copies_give_keys_once(spark):
     assert lines.corpus_lines(docs, None, keyed=True).count() == 1
 
 
+def test_lines_at_the_limit_of_edits_always_share_a_key():
+    rng = random.Random(2)
+    for size in [24, 59, 60, 61, 90, 120, 150, 300, 900] * 40:
+        line, edits = "".join(rng.choices("abcdefgh ", k=size)), max(1, size // 30)
+        # Edits at equal distances leave the shortest common runs.
+        changed = list(line)
+        for i in range(edits):
+            changed[(i + 1) * size // (edits + 1)] = "#"
+        keys = lines.keys_of_lines([line + "\n" + "".join(changed)], np.arange(2), None)
+        assert keys.groupby("key").line.nunique().max() == 2
+    copies = lines.keys_of_lines([line] * 3, np.arange(3), None)
+    assert len(copies) == len(lines.keys_of_lines([line], np.arange(1), None))
+
+
 def test_near_lines_may_differ_more_the_longer_they_are(spark):
     texts = []
     for seed, count in enumerate([5, 8, 12, 20, 40, 150] * 4):
