@@ -146,6 +146,31 @@ def test_lines_at_the_limit_of_edits_always_share_a_key():
     assert len(copies) == len(lines.keys_of_lines([line], np.arange(1), None))
 
 
+def test_lines_compared_together_equal_single_edit_distances():
+    rng, a, b = random.Random(4), [], []
+    for size in [24, 31, 60, 119, 120, 250, 479, 480, 960] * 12:
+        line = rng.choices("abc é", k=size)
+        changed = list(line)
+        for _ in range(rng.randint(0, size // 15)):
+            changed[rng.randrange(size)] = rng.choice(["", "x", "yy"])
+        pair = ["".join(line), "".join(changed)]
+        rng.shuffle(pair)
+        a.append(pair[0])
+        b.append(pair[1])
+    edits = lines.allowed_edits(np.array([min(len(x), len(y)) for x, y in zip(a, b)]), None)
+    expected = [edit_distance(x, y) <= e for x, y, e in zip(a, b, edits)]
+    assert lines.near_pairs(a, b, edits).tolist() == expected and 20 < sum(expected) < 100
+    assert lines.near_pairs([], [], edits[:0]).tolist() == []
+
+
+def test_lines_with_a_common_run_at_distant_places_are_not_compared():
+    run = prose(1, 12)
+    texts = [run + prose(2, 30), prose(3, 30) + run, run + prose(2, 30) + "."]
+    keys = lines.keys_of_lines(texts, np.arange(3), None)
+    shared = lines.lines_that_share(lines.packed(keys, 1), None)
+    assert set(shared.line) == set(keys.line[keys.doc != 1]) and set(shared.members) == {2}
+
+
 def test_near_lines_may_differ_more_the_longer_they_are(spark):
     texts = []
     for seed, count in enumerate([5, 8, 12, 20, 40, 150] * 4):
