@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -263,6 +264,36 @@ def test_vector_search_against_all_products(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def best_by_all_products(ids, vectors, queries, k):
+    """(query's position, score, candidate's id) of the best k different pairs of score and id."""
+    for q in queries:
+        found = {(-int(v @ vectors[q]), int(i)) for i, v in zip(ids, vectors) if i != ids[q]}
+        yield from ((queries.index(q), -score, i) for score, i in sorted(found)[:k])
+
+
+@pytest.mark.parametrize("size", [3, 1 << 30])
+def test_best_matches_with_repeated_ids_and_ties(size):
+    rng = np.random.default_rng(2)
+    ids, vectors = rng.integers(0, 60, 400), rng.integers(-size, size + 1, (400, 6))
+    vectors[200:300], ids[200:250] = vectors[:100], ids[:50]
+    queries = list(range(0, 400, 40))
+    best = vector_search.BestMatches(ids[queries], vectors[queries], 5)
+    for at in (slice(0, 3), slice(3, 150), slice(150, 400)):
+        best.add(ids[at], vectors[at])
+    assert list(map(tuple, best.found)) == list(best_by_all_products(ids, vectors, queries, 5))
+
+
+def test_best_matches_hold_no_copy_of_the_vectors_for_each_pair():
+    rng = np.random.default_rng(3)
+    ids, vectors = np.arange(1500), rng.integers(-99, 100, (1500, 64))
+    best = vector_search.BestMatches(ids[:500], vectors[:500], 5)
+    tracemalloc.start()
+    best.add(ids, vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500 * 1500 * 64 * 8 / 4
+
+
 def test_language_of_held_out_documents(spark, sf001):
     found = language.document_languages(spark, sf001).where("held_out").join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")

Bound and score vectors in matrix products, not pair by pair

Symptom: op4_exact_topk spent nearly all its CPU in Python: 37 task seconds for 1,026 queries over 51,282 vectors.
Evidence: the segment bounds rule out about 3 % of the pairs of these vectors; both vectors of every other pair were copied to be multiplied, and the whole first block of pairs was sorted.
Fix: bounds and scores of a block come from matrix products, single pairs are multiplied only where few are left, and only pairs that reach the best k so far are sorted.
Effect: at 0.6 GB of input CPU 231 -> 129 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 14369 -> 692 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 394 -> 17 s, peak JVM execution memory of a task 73 -> 73 MB; with hot keys, at 0.6 GB of input CPU 209 -> 104 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 18 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -25,6 +25,10 @@ SCALE = 256
 QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 2048
 RESOLUTIONS = (1, 4, 16)
+# Below one in so many, pairs are multiplied singly.
+FEW_PAIRS = 32
+# Sums of whole numbers up to here are exact in floating point.
+EXACT_FLOATS = 2.0 ** 52
 PARTIAL = "query_id long, vec_id long, score long"
 
 
@@ -35,39 +39,57 @@ def segment_features(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([np.column_stack((p.mean(1), p.std(1))) * np.sqrt(p.shape[1]) for p in parts])
 
 
+def products(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Inner products of the rows of `left` with those of `right`, as a matrix; -inf for pairs that are not `wanted`.
+
+    One matrix product takes less time than single pairs do, unless these are few.
+    """
+    if np.count_nonzero(wanted) * FEW_PAIRS > wanted.size:
+        return np.where(wanted, left @ right.T, -np.inf)
+    found = np.full(wanted.shape, -np.inf)
+    at, other = np.nonzero(wanted)
+    found[at, other] = np.einsum("ij,ij->i", left[at], right[other])
+    return found
+
+
 class BestMatches:
     """The best k candidates so far of each query in a block of equally long vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         self.ids, self.vectors, self.k = ids, vectors, k
-        self.norms = np.sqrt((vectors.astype(float) ** 2).sum(1))
-        self.features = [segment_features(vectors.astype(float), n) for n in RESOLUTIONS]
+        self.floats = vectors.astype(float)
+        self.norms = np.sqrt((self.floats ** 2).sum(1))
+        self.features = [segment_features(self.floats, n) for n in RESOLUTIONS]
         self.found = np.empty((0, 3), np.int64)  # query's position, score, candidate's id
         self.least = np.full(len(ids), -np.inf)
 
-    def survivors(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and candidate positions that no resolution rules out."""
-        floats = vectors.astype(float)
+    def survivors(self, floats: np.ndarray, largest: float) -> np.ndarray:
+        """Which pairs of query and candidate no resolution rules out, as a matrix; `largest` bounds their products."""
         # Bounds are rounded sums, so they get a margin far above the rounding error.
-        margin = 1e-9 * (1 + self.norms.max() * np.sqrt((floats ** 2).sum(1)).max())
-        query = None
+        least = self.least[:, None] - 1e-9 * (1 + largest)
+        possible = np.ones((len(self.ids), len(floats)), bool)
         for own, segments in zip(self.features, RESOLUTIONS):
-            other = segment_features(floats, segments)
-            if query is None:
-                query, row = np.nonzero(own @ other.T + margin >= self.least[:, None])
-            else:
-                for part in np.array_split(np.arange(len(query)), len(query) // 1_000_000 + 1):
-                    bound = np.einsum("ij,ij->i", own[query[part]], other[row[part]]) + margin
-                    query[part[bound < self.least[query[part]]]] = -1
-                query, row = query[query >= 0], row[query >= 0]
-        return query, row
+            possible &= products(own, segment_features(floats, segments), possible) >= least
+        return possible
+
+    def reached(self, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """A score that k candidates of each query reach, so that none below it has to be sorted."""
+        different = np.unique(ids, return_index=True)[1]
+        if len(different) < self.k or np.isfinite(self.least).all():
+            return self.least
+        return np.maximum(self.least, np.partition(scores[:, different], -self.k)[:, -self.k])
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        query, row = self.survivors(vectors)
-        apart = self.ids[query] != ids[row]
-        query, row = query[apart], row[apart]
-        scores = np.concatenate([np.einsum("ij,ij->i", self.vectors[query[p]], vectors[row[p]])
-                                 for p in np.array_split(np.arange(len(query)), len(query) // 1_000_000 + 1)])
+        floats = vectors.astype(float)
+        largest = self.norms.max() * np.sqrt((floats ** 2).sum(1)).max()
+        possible = self.survivors(floats, largest) & (self.ids[:, None] != ids)
+        if largest < EXACT_FLOATS:
+            scores = products(self.floats, floats, possible)
+            possible &= scores >= self.reached(scores, ids)[:, None]
+        else:
+            scores = self.vectors @ vectors.T
+        query, row = np.nonzero(possible)
+        scores = scores[query, row].astype(np.int64)
         found = np.vstack((self.found, np.column_stack((query, scores, ids[row]))))
         found = found[np.lexsort((found[:, 2], -found[:, 1], found[:, 0]))]
         found = found[np.r_[True, (found[1:] != found[:-1]).any(1)][:len(found)]]  # a repeated row counts once
