@@ -1,6 +1,7 @@
 """Toxicity by held-out accuracy on invented texts, which are made up for the test."""
 
 import random
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -36,3 +37,15 @@ def test_without_labels_every_text_scores_alike(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     scorer = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert scorer.score("some text") == scorer.score(None) == 0.5
+
+
+def test_terms_are_hashes_of_words_and_their_beginnings():
+    def hashes(*terms):
+        return sorted({zlib.crc32(term.encode()) % toxicity.HASHED_TERMS for term in terms})
+
+    # Made-up text: words next to marks, digits, underscores and signs that are neither letters nor digits of a number.
+    text = "Mills, milling\tmilled (mill) x_yz9end ½² İsland"
+    words = ["mills", "milling", "milled", "mill", "x", "yz", "end", "½²", "i", "sland"]
+    starts = ["mill", "mill*", "mill**", "mills", "milli", "mille", "slan", "sland", "millin", "milled"]
+    assert list(toxicity.terms_of(text)) == hashes(*[word + " " for word in words], *starts)
+    assert list(toxicity.terms_of(None)) == list(toxicity.terms_of("")) == list(toxicity.terms_of(" 12 _ ")) == []
